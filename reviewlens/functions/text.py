@@ -86,3 +86,16 @@ def tokens(cleaned: Column | str) -> Column:
 def ascii_letter_tokens(c: Column | str) -> Column:
     """Maximal runs of ASCII letters, lower-cased, in order."""
     return F.regexp_extract_all(F.lower(_col(c)), F.lit(r"([a-z]+)"), 1)
+
+
+def _sql_regex(pattern: str) -> str:
+    return "r'" + pattern + "'"
+
+
+def clean_text_sql(column: str) -> str:
+    """:func:`clean_text` as a Spark SQL expression over ``column`` (for SQL pipeline stages)."""
+    keep = r"[^\p{L}\p{N}_" + WS[1:-1] + r"]"
+    x = f"regexp_replace(lower({column}), {_sql_regex(HTML_TAG)}, ' ')"
+    x = f"regexp_replace({x}, {_sql_regex(keep)}, ' ')"
+    x = f"regexp_replace({x}, {_sql_regex(_EDGE_WS)}, '')"
+    return f"regexp_replace({x}, {_sql_regex(WS_RUN)}, ' ')"
