@@ -72,6 +72,19 @@ def combine_text(name: Column | str, categories: Column | str, text: Column | st
     return F.concat_ws(" ", F.coalesce(_col(name), F.lit("")), cats, F.coalesce(_col(text), F.lit("")))
 
 
+# The named HTML entities review pages use most, with the character each stands for.
+HTML_ENTITIES = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&apos;": "'", "&nbsp;": " "}
+
+
+def unescape_entities(c: Column | str) -> Column:
+    """Replace the common named HTML entities by their characters (``&amp;`` last, so it is not decoded twice)."""
+    c = _col(c)
+    for entity, char in HTML_ENTITIES.items():
+        if entity != "&amp;":
+            c = F.replace(c, F.lit(entity), F.lit(char))
+    return F.replace(c, F.lit("&amp;"), F.lit("&"))
+
+
 def is_blank(c: Column | str) -> Column:
     """True for strings that are empty or whitespace only (null stays null)."""
     return F.regexp_replace(_col(c), WS_RUN, "") == F.lit("")

@@ -44,9 +44,18 @@ def term_array(cleaned: Column, stops: Column, min_len: int = 2, ngram_max: int
     )
     if ngram_max < 2:
         return words
-    idx = F.sequence(F.lit(0), F.size(words) - 2)
-    bigrams = F.when(F.size(words) >= 2, F.transform(idx, lambda i: F.concat(F.get(words, i), F.lit(" "), F.get(words, i + 1))))
-    return F.concat(words, F.coalesce(bigrams, F.array().cast("array<string>")))
+    return F.concat(words, adjacent_pairs(words))
+
+
+def adjacent_pairs(words: Column) -> Column:
+    """Each word joined by a space to the next one.
+
+    Built with ``zip_with`` over the array and its tail, so the word array is
+    computed once per row rather than once per element.
+    """
+    tail = F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))
+    pairs = F.zip_with(words, tail, lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.filter(pairs, lambda x: x.isNotNull())
 
 
 def document_terms(docs: DataFrame, id_col: str, cleaned_col: str, stop_words: DataFrame | None, ngram_max: int = 2) -> DataFrame:
@@ -109,10 +118,7 @@ def _tokenizer_sql(words: str, ngram_max: int) -> str:
     if ngram_max < 2:
         terms = "_w"
     else:
-        terms = (
-            "concat(_w, CASE WHEN size(_w) >= 2 THEN "
-            "transform(sequence(0, size(_w) - 2), i -> concat(_w[i], ' ', _w[i + 1])) ELSE array() END)"
-        )
+        terms = "concat(_w, filter(zip_with(_w, slice(_w, 2, greatest(size(_w), 1)), (a, b) -> concat(a, ' ', b)), x -> x IS NOT NULL))"
     return f"SELECT *, {terms} AS _terms FROM (SELECT *, {words} AS _w FROM __THIS__) t"
 
 

@@ -44,3 +44,14 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the work folder for an intermediate table."""
     base = work_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate results (such as the selected products) that
+    several later steps read: they are computed once, survive executor loss,
+    and their size can be checked cheaply before broadcasting them.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

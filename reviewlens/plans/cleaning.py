@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import clean_alpha, clean_clustering_text as clustering_clean, clean_text, combine_text
+from reviewlens.functions.urls import best_image_url as best_image, first_image_url as first_image
 from reviewlens.operators import cleaning
 from reviewlens.operators.ranking import head_rows
 from reviewlens.plans import common
@@ -97,3 +98,13 @@ def validate_review_rows(spark: SparkSession, data_dir: str, quarantine_path: st
 def valid_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that pass validation, for downstream jobs."""
     return cleaning.validate_reviews(common.reviews(spark, data_dir)).filter("valid").drop("valid", "reason")
+
+
+def best_image_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display image of each current-feed review: first decoded URL on a trusted host, else the placeholder."""
+    return read_review_feed(spark, data_dir).select("review_id", best_image("image_urls").alias("image_url"))
+
+
+def first_image_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First non-blank image-list entry of each current-feed review as written, else the placeholder."""
+    return read_review_feed(spark, data_dir).select("review_id", first_image("image_urls").alias("image_url"))

@@ -80,3 +80,11 @@ def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals_audit(spark: SparkSession, data_dir: str, late_days: int = 180) -> DataFrame:
     """Late and out-of-order arrivals per crawl file and month seen."""
     return late_arrivals(read_review_feed(spark, data_dir), late_days)
+
+
+def sample_reviews_per_category(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
+    """A seeded sample of ``n`` reviews per meta category, fixed only by the seed and the review ids."""
+    from reviewlens.operators.ranking import sample_per_group
+
+    rows = common.reviews_with_meta(spark, data_dir).select(F.col("meta_category").alias("category"), "review_id", "text")
+    return sample_per_group(rows, "category", n, seed)
