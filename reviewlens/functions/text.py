@@ -24,9 +24,12 @@ def _col(c: Column | str) -> Column:
 
 
 def collapse_ws(c: Column | str) -> Column:
-    """Every whitespace run becomes one space; edges are trimmed."""
-    c = _col(c)
-    return F.regexp_replace(F.regexp_replace(c, _EDGE_WS, ""), WS_RUN, " ")
+    """Every whitespace run becomes one space; edges are trimmed.
+
+    After the runs are replaced, an edge holds at most one plain space, which
+    ``trim`` removes: one regular-expression pass instead of two.
+    """
+    return F.trim(F.regexp_replace(_col(c), WS_RUN, " "))
 
 
 def light_clean(c: Column | str) -> Column:
@@ -40,18 +43,19 @@ def clean_text(c: Column | str) -> Column:
     Lower-case, HTML tags to a space, everything but letters, numbers,
     underscore and whitespace to a space, whitespace collapsed and trimmed.
     """
+    # Tags and single non-word characters in one pass: at each position the tag
+    # alternative is tried first, as when tags are removed before the rest.
     c = F.lower(_col(c))
-    c = F.regexp_replace(c, HTML_TAG, " ")
-    c = F.regexp_replace(c, r"[^\p{L}\p{N}_" + WS[1:-1] + r"]", " ")
+    c = F.regexp_replace(c, HTML_TAG + r"|[^\p{L}\p{N}_" + WS[1:-1] + r"]", " ")
     return collapse_ws(c)
 
 
 def clean_clustering_text(c: Column | str) -> Column:
     """As :func:`clean_text`, and number runs also become a space; never null."""
+    # Number runs are covered by the non-letter class; once whitespace is
+    # collapsed the result equals replacing each run by a single space.
     c = F.lower(F.coalesce(_col(c), F.lit("")))
-    c = F.regexp_replace(c, HTML_TAG, " ")
-    c = F.regexp_replace(c, r"\p{N}+", " ")
-    c = F.regexp_replace(c, r"[^\p{L}_" + WS[1:-1] + r"]", " ")
+    c = F.regexp_replace(c, HTML_TAG + r"|[^\p{L}_" + WS[1:-1] + r"]", " ")
     return collapse_ws(c)
 
 
