@@ -1,25 +1,40 @@
 """Lexicon polarity: the weak sentiment signal used to label reviews.
 
-Each review's cleaned tokens are exploded with their position and matched
-against the word lexicon with a size-checked broadcast join, so no review
-text is shuffled.  The previous one and two tokens ride along on each token
-row, which turns the intensifier and negator rules into two more broadcast
-lookups.  Token rows of one review sit in one partition, so the
-``groupBy(review_id)`` is almost entirely combined map-side.
+Each review's cleaned tokens are matched against the word lexicon, and the
+tokens before each one against the intensifier and negator lists, inside
+one row-wise projection: the size-checked lexicon lists travel to every task
+as small maps, so no review row is exploded, joined or shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.labels import polarity_label, rating_band, rating_sentiment
 from reviewlens.functions.text import clean_text, tokens
-from reviewlens.operators.util import bounded_broadcast
 
 NEGATION_FACTOR = -0.5
 
 
+# Largest lexicon list shipped to every task as a map.
+MAX_LEXICON_ENTRIES = 200_000
+
+
+def _lookup_map(df: DataFrame, key: str, value: Column) -> Column:
+    """A small lookup table as one map value, evaluated once as a scalar subquery.
+
+    The list's size is checked first (one small count); a lexicon beyond
+    :data:`MAX_LEXICON_ENTRIES` entries is refused rather than copied into
+    every task.
+    """
+    entries = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.first(value).alias("_v"))
+    size = entries.limit(MAX_LEXICON_ENTRIES + 1).count()
+    if size > MAX_LEXICON_ENTRIES:
+        raise ValueError(f"lexicon list of more than {MAX_LEXICON_ENTRIES} entries")
+    return entries.agg(F.map_from_entries(F.collect_list(F.struct(F.col(key), F.col("_v"))))).scalar()
+
+
 def lexicon_polarity(
     df: DataFrame,
     lexicon: DataFrame,
@@ -33,48 +48,50 @@ def lexicon_polarity(
     before it.  The mean is clamped to [-1, 1]; no match gives 0 and a null
     text gives null.  ``matches`` counts the contributing tokens (0 for a null
     text).
+
+    The three lexicon lists become maps inlined into every task, and each
+    token is paired with the one and two tokens before it by ``zip_with``
+    over shifted copies of the token array, so the whole rule is one
+    projection per row: no explode, join or shuffle.
     """
     lex = lexicon.select(F.lower("term").alias("term"), "kind", "polarity", "multiplier")
-    words = bounded_broadcast(
-        lex.filter(F.col("kind") == "word").groupBy("term").agg(F.first("polarity").alias("w_pol"))
-    )
-    intens = bounded_broadcast(
-        lex.filter(F.col("kind") == "intensifier").groupBy("term").agg(F.first("multiplier").alias("i_mult"))
-    )
-    negs = bounded_broadcast(lex.filter(F.col("kind") == "negator").select(F.col("term")).distinct())
+    word_map = _lookup_map(lex.filter(F.col("kind") == "word"), "term", F.col("polarity"))
+    boost_map = _lookup_map(lex.filter(F.col("kind") == "intensifier"), "term", F.col("multiplier"))
+    negator_map = _lookup_map(lex.filter(F.col("kind") == "negator"), "term", F.lit(True))
 
-    toks = df.select(*keys, F.col(cleaned_col).alias("_c")).select(
-        *keys, F.col("_c").isNull().alias("_null"), tokens("_c").alias("_t")
-    )
-    exploded = toks.select(*keys, "_null", "_t", F.posexplode_outer("_t").alias("_pos", "_tok"))
-    exploded = exploded.select(
+    staged = df.select(*keys, F.col(cleaned_col).alias("_c")).select(
         *keys,
-        "_null",
-        "_tok",
-        F.get("_t", F.col("_pos") - 1).alias("_p1"),
-        F.get("_t", F.col("_pos") - 2).alias("_p2"),
+        "_c",
+        tokens("_c").alias("_t"),
+        word_map.alias("_words"),
+        boost_map.alias("_boosts"),
+        negator_map.alias("_negators"),
     )
-    m = exploded.join(words, exploded["_tok"] == words["term"], "left").drop("term")
-    m = m.join(intens, m["_p1"] == intens["term"], "left").drop("term")
-    n1 = negs.select(F.col("term").alias("_n1"))
-    n2 = negs.select(F.col("term").alias("_n2"))
-    m = m.join(F.broadcast(n1), m["_p1"] == n1["_n1"], "left").join(F.broadcast(n2), m["_p2"] == n2["_n2"], "left")
-    negated = F.col("_n1").isNotNull() | F.col("_n2").isNotNull()
-    contrib = (
-        F.col("w_pol")
-        * F.coalesce(F.col("i_mult"), F.lit(1.0))
-        * F.when(negated, F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
-    )
-    agg = m.groupBy(*keys).agg(
-        F.max("_null").alias("_null"),
-        F.avg(contrib).alias("_mean"),
-        F.count(contrib).cast("int").alias("matches"),
+    t = F.col("_t")
+    n = F.size(t)
+    prev1 = F.slice(F.concat(F.array(F.lit(None).cast("string")), t), 1, F.greatest(n, F.lit(0)))
+    prev2 = F.slice(F.concat(F.array(F.lit(None).cast("string"), F.lit(None).cast("string")), t), 1, F.greatest(n, F.lit(0)))
+
+    def negator(tok: Column) -> Column:
+        return F.coalesce(F.try_element_at(F.col("_negators"), tok), F.lit(False))
+
+    with_prev = F.zip_with(t, prev1, lambda tok, p1: F.struct(tok.alias("tok"), p1.alias("p1")))
+    contribs = F.zip_with(
+        with_prev,
+        prev2,
+        lambda x, p2: F.try_element_at(F.col("_words"), x["tok"])
+        * F.coalesce(F.try_element_at(F.col("_boosts"), x["p1"]), F.lit(1.0))
+        * F.when(negator(x["p1"]) | negator(p2), F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0)),
     )
-    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.coalesce(F.col("_mean"), F.lit(0.0))))
-    return agg.select(
+    scored = staged.withColumn("_contrib", F.filter(contribs, lambda c: c.isNotNull()))
+    matched = F.size("_contrib")
+    total = F.aggregate("_contrib", F.lit(0.0), lambda acc, c: acc + c)
+    mean = F.when(matched > 0, total / matched)
+    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.coalesce(mean, F.lit(0.0))))
+    return scored.select(
         *keys,
-        F.when(F.col("_null"), F.lit(None).cast("double")).otherwise(clamped).alias("polarity"),
-        F.col("matches"),
+        F.when(F.col("_c").isNull(), F.lit(None).cast("double")).otherwise(clamped).alias("polarity"),
+        F.when(F.col("_c").isNull(), F.lit(0)).otherwise(matched).cast("int").alias("matches"),
     )
 
 
