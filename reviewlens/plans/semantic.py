@@ -10,6 +10,7 @@ from reviewlens.operators import quality, semantic as sem
 from reviewlens.operators.models import predict_with_confidence as with_confidence, train_vector_classifier
 from reviewlens.operators.ranking import top_k_per_group, top_products_per_category
 from reviewlens.operators.sentiment import review_polarity
+from reviewlens.operators.util import materialize
 from reviewlens.plans import common
 from reviewlens.sources.tables import read_table, read_vectors
 
@@ -86,7 +87,8 @@ def _vector_model(spark: SparkSession, data_dir: str):
     labelled = pol.select("review_id", polarity_label("polarity").alias("weak_label")).join(
         read_vectors(spark, data_dir).filter(F.col("vector").isNotNull()), "review_id"
     )
-    return train_vector_classifier(labelled, "vector", "weak_label")
+    # Fitting reads its input once per pass; computing it once keeps each pass a plain scan.
+    return train_vector_classifier(materialize(labelled), "vector", "weak_label")
 
 
 def predict_with_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
