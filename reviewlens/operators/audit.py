@@ -32,11 +32,9 @@ def out_of_order_flags(df: DataFrame, group: str = "source", order_col: str = "r
     earlier blocks comes from a small per-block summary.
     """
     bounds = df.agg(
-        F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")
-    )
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    n = bounds.select("n").scalar()
+        F.struct(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n"))
+    ).scalar()
+    lo, hi, n = bounds["lo"], bounds["hi"], bounds["n"]
     n_blocks = F.greatest(F.lit(1), F.ceil(n / F.lit(ROWS_PER_BLOCK)))
     width = F.greatest(F.lit(1), F.ceil((hi - lo + 1) / n_blocks))
     blocked = df.withColumn("_block", F.floor((F.col(order_col) - lo) / width))

@@ -1,9 +1,9 @@
 """Quality-weighted scoring: review coherence and quality, weighted product metrics.
 
 Product centroids are one partial aggregate by asin.  Joining them back to
-the reviews uses a size-checked broadcast when the product table is small
-enough; otherwise it is a shuffle join, where adaptive execution splits the
-partition of a hot product.
+the reviews is left to adaptive execution: it broadcasts the centroids when
+their measured size is under the broadcast threshold, and otherwise keeps a
+shuffle join whose hot-product partition it splits.
 """
 
 from __future__ import annotations
@@ -14,11 +14,8 @@ from pyspark.sql import functions as F
 from reviewlens.functions.labels import volume_factor
 from reviewlens.functions.vectors import cosine
 from reviewlens.operators.semantic import mean_vector
-from reviewlens.operators.util import bounded_broadcast
 
 NEUTRAL_COHERENCE = 0.5
-# Products joined back by broadcast only while their number stays under this.
-MAX_BROADCAST_PRODUCTS = 2_000_000
 
 
 def review_coherence(reviews_with_vectors: DataFrame) -> DataFrame:
@@ -31,7 +28,9 @@ def review_coherence(reviews_with_vectors: DataFrame) -> DataFrame:
     centroids = mean_vector(rows.filter(F.col("asin").isNotNull()), "asin", "vector", "_centroid").withColumnRenamed(
         "vectors", "_nvec"
     )
-    joined = rows.join(bounded_broadcast(centroids, MAX_BROADCAST_PRODUCTS), "asin", "left")
+    # A plain join: adaptive execution broadcasts the centroids when their measured
+    # size is small and otherwise keeps the shuffle join, splitting a hot product.
+    joined = rows.join(centroids, "asin", "left")
     ok = F.col("vector").isNotNull() & F.col("asin").isNotNull() & (F.coalesce(F.col("_nvec"), F.lit(0)) >= 2)
     coh = F.when(ok, F.coalesce(cosine("vector", "_centroid"), F.lit(NEUTRAL_COHERENCE))).otherwise(F.lit(NEUTRAL_COHERENCE))
     return joined.withColumn("coherence", coh).drop("_centroid", "_nvec")
@@ -47,10 +46,9 @@ def review_quality(rows: DataFrame) -> DataFrame:
     """
     length = F.length("text").cast("double")
     helpful = F.coalesce(F.col("num_helpful"), F.lit(0.0))
-    bounds = rows.agg(F.min(length).alias("lo"), F.max(length).alias("hi"), F.max(helpful).alias("hmax"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    hmax = bounds.select("hmax").scalar()
+    # One scalar subquery for all three bounds, so the rows are aggregated once.
+    bounds = rows.agg(F.struct(F.min(length).alias("lo"), F.max(length).alias("hi"), F.max(helpful).alias("hmax"))).scalar()
+    lo, hi, hmax = bounds["lo"], bounds["hi"], bounds["hmax"]
     ls = F.when(hi > lo, (length - lo) / (hi - lo)).otherwise(F.lit(0.0))
     hs = F.when(hmax > 0, helpful / hmax).otherwise(F.lit(0.0))
     out = rows.withColumn("length_score", ls).withColumn("helpful_score", hs)
@@ -124,13 +122,13 @@ def normalize_predictions(df: DataFrame, column: str, out: str = "normalized") -
     """
     x = F.col(column).cast("double")
     stats = df.agg(
-        F.coalesce(F.bool_and(x.isin(0.0, 1.0, 2.0)), F.lit(True)).alias("is_class"),
-        F.min(x).alias("lo"),
-        F.max(x).alias("hi"),
-    )
-    is_class = stats.select("is_class").scalar()
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
+        F.struct(
+            F.coalesce(F.bool_and(x.isin(0.0, 1.0, 2.0)), F.lit(True)).alias("is_class"),
+            F.min(x).alias("lo"),
+            F.max(x).alias("hi"),
+        )
+    ).scalar()
+    is_class, lo, hi = stats["is_class"], stats["lo"], stats["hi"]
     class_map = F.coalesce(F.when(x == 0, -1.0).when(x == 1, 0.0).when(x == 2, 1.0), F.lit(0.0))
     unit = x * 2 - 1
     ident = F.coalesce(x, F.lit(0.0))
