@@ -13,7 +13,7 @@ from reviewlens.operators.scoring import product_scores
 from reviewlens.operators.sentiment import review_polarity
 from reviewlens.operators.util import bounded_broadcast, fresh_path, materialize
 from reviewlens.plans import common, scoring
-from reviewlens.sources.files import write_parquet
+from reviewlens.sources.files import read_reports, write_category_reports, write_parquet
 from reviewlens.sources.tables import read_table
 
 
@@ -131,9 +131,9 @@ def publish_category_reports(spark: SparkSession, data_dir: str, out_path: str |
         "category", "rank", "product_name", "avg_rating", "review_count", "composite_score", "scoring_method"
     )
     insights = scoring.insights(top)
-    write_parquet(report, f"{base}/reports", partition_by=["category"])
-    write_parquet(insights, f"{base}/insights", partition_by=["category"])
-    write_parquet(report.coalesce(1), f"{base}/combined")
+    write_category_reports(report, insights, base)
+    combined = read_reports(spark, [f"{base}/reports"]).select(*report.columns)
+    write_parquet(combined.coalesce(1), f"{base}/combined")
     return spark.read.parquet(f"{base}/combined")
 
 

@@ -52,3 +52,39 @@ def read_reviews_csv(spark: SparkSession, paths: list[str], schema: str) -> Data
         .option("escape", '"')
         .csv(paths)
     )
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath)
+
+
+def write_category_reports(report: DataFrame, insights: DataFrame, path: str) -> None:
+    """One report folder and one insights folder per category (``category=<name>``), replaced as a whole."""
+    write_parquet(report, f"{path}/reports", partition_by=["category"])
+    write_parquet(insights, f"{path}/insights", partition_by=["category"])
+
+
+def read_reports(spark: SparkSession, paths: list[str]) -> DataFrame | None:
+    """Union by name of the report tables at ``paths``; missing paths are skipped (None if all are).
+
+    A partitioned folder is read with its partition column, so per-category
+    folders come back with their ``category``.
+    """
+    found = [p for p in paths if path_exists(spark, p)]
+    if not found:
+        return None
+    frames = []
+    for p in found:
+        reader = spark.read
+        if "/category=" in p:
+            # Keep the category of a single partition folder as a column.
+            reader = reader.option("basePath", p.rsplit("/category=", 1)[0])
+        frames.append(reader.parquet(p))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

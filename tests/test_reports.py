@@ -89,3 +89,18 @@ def test_sample_per_group_is_exact_and_seeded(spark):
     assert sorted(r[0] for r in other.select("review_id").collect()) != sorted(r[0] for r in s1.select("review_id").collect())
     tiny = sample_per_group(rows.filter("review_id < 3"), "g", 5)
     assert tiny.count() == 3
+
+
+def test_category_reports_round_trip_and_missing_folders_are_skipped(spark):
+    from reviewlens.operators.util import fresh_path
+    from reviewlens.sources.files import read_reports, write_category_reports
+
+    report = spark.createDataFrame([("Batteries", 1, "B0A"), ("Pet Products", 1, "B0B")], "category string, rank int, asin string")
+    insights = spark.createDataFrame([("Batteries", "best_score", "0.80")], "category string, metric string, value string")
+    base = fresh_path(spark, "reports-test")
+    write_category_reports(report, insights, base)
+    one = read_reports(spark, [f"{base}/reports/category=Batteries", f"{base}/reports/category=Missing"])
+    assert [(r["category"], r["asin"]) for r in one.collect()] == [("Batteries", "B0A")]
+    both = read_reports(spark, [f"{base}/reports"])
+    assert sorted(r["asin"] for r in both.collect()) == ["B0A", "B0B"]
+    assert read_reports(spark, [f"{base}/nothing"]) is None
