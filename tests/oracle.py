@@ -36,6 +36,8 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if getattr(v, "ndim", 0) >= 1:
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (list, tuple, str, bytes)):
         try:
             v = v.item()
