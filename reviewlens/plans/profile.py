@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewlens.operators import profile
 from reviewlens.operators.audit import late_arrivals
 from reviewlens.operators.sentiment import review_polarity
+from reviewlens.operators.util import materialize
 from reviewlens.plans import common
 from reviewlens.sources.tables import read_review_feed, read_table
 
@@ -61,7 +62,9 @@ def value_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     lexicon = read_table(spark, data_dir, "lexicon_terms")
     rating = profile.histogram(rows, "rating", 5, "rating")
     length = profile.histogram(rows.select(F.length("text").alias("text_length")), "text_length", 50, "text_length")
-    polarity = profile.histogram(review_polarity(rows, lexicon), "polarity", 30, "polarity")
+    # Polarity is the costly input and the histogram reads it twice (bounds, then bins):
+    # compute the one column once.
+    polarity = profile.histogram(materialize(review_polarity(rows, lexicon).select("polarity")), "polarity", 30, "polarity")
     return rating.unionByName(length).unionByName(polarity)
 
 
