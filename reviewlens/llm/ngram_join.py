@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.components import components, stored
 from reviewlens.llm.text_arrays import long_lists, mixed, pieces, run_hashes, text_bytes, words_of
-from reviewlens.operators.util import materialize
+from reviewlens.operators.util import bounded_broadcast, materialize
 
 SHINGLE = 5
 #: Sets below this size are joined on their smallest hashes, which needs no more keys and is exact.
@@ -26,6 +26,12 @@ SMALL_SET = 32
 #: Lanes that a sketch keeps.  Larger bands have more lanes; a linked pair at the very threshold
 #: then agrees in none of the kept ones with a chance below 1e-8.
 LANES = 40
+#: Sets of 128 shingles or more have at least ``LANES`` lanes; linked ones agree in fewer than
+#: ``AGREEING`` of them with a chance below 1e-5 at the very threshold, and are seldom that close to it.
+LARGE_NODE = int(6 * 7) << 56
+AGREEING = 3
+#: Pairs and ids are sent to all executors up to this many rows of 16 bytes, and shuffled beyond.
+BROADCAST_ROWS = 1_000_000
 #: Groups of up to this many documents that share a lane are compared member by member.
 GROUP = 50
 
@@ -43,10 +49,12 @@ def _sets(batch: pa.RecordBatch, text: int) -> Iterator[np.ndarray]:
             yield words.hashes[:0]
 
 
-def _digests(sets: list[np.ndarray]) -> pa.Array:
-    """One 64-bit value for each set; equal sets have equal values."""
-    sums = np.array([np.sum(mixed(s), dtype=np.uint64) for s in sets], np.uint64)
-    return pa.array(mixed(sums + np.array([len(s) for s in sets], np.uint64)).view(np.int64))
+def _nodes(sets: list[np.ndarray]) -> pa.Array:
+    """A positive 64-bit name for each set, its size class first: smaller sets have smaller names."""
+    sizes = np.array([len(s) for s in sets], np.uint64)
+    digests = mixed(np.array([np.sum(mixed(s), dtype=np.uint64) for s in sets], np.uint64) + sizes)
+    classes = np.minimum(6 * np.log2(np.maximum(sizes, 1)), 127).astype(np.uint64)
+    return pa.array((classes << np.uint64(56) | digests >> np.uint64(8)).view(np.int64))
 
 
 def _lanes(found: np.ndarray, percent: int) -> np.ndarray:
@@ -74,7 +82,7 @@ def _lanes(found: np.ndarray, percent: int) -> np.ndarray:
 
 
 def profiles(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
-    """``id``, set size ``n_shingles``, digest of the set ``node`` and sketch ``lanes`` of each document."""
+    """``id``, set size ``n_shingles``, the set's name ``node`` and sketch ``lanes`` of each document."""
     def read(batches):
         for batch in batches:
             for part in pieces(batch, 1):
@@ -83,7 +91,7 @@ def profiles(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataF
                     [
                         part.column(0),
                         pa.array([len(s) for s in sets], pa.int64()),
-                        _digests(sets),
+                        _nodes(sets),
                         long_lists([_lanes(s, percent) for s in sets]),
                     ],
                     ["id", "n_shingles", "node", "lanes"],
@@ -94,56 +102,70 @@ def profiles(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataF
     )
 
 
-def _shingles(docs: DataFrame, text_col: str) -> DataFrame:
-    """``node`` and sorted distinct hashes ``shingles`` of each text."""
+def _shingles(docs: DataFrame, text_col: str, percent: int) -> DataFrame:
+    """``node``, sketch ``lanes`` and sorted distinct hashes ``shingles`` of each text."""
     def read(batches):
         for batch in batches:
             for part in pieces(batch, 0):
                 sets = list(_sets(part, 0))
-                yield pa.RecordBatch.from_arrays([_digests(sets), long_lists(sets)], ["node", "shingles"])
+                lanes = long_lists([_lanes(s, percent) for s in sets])
+                yield pa.RecordBatch.from_arrays([_nodes(sets), lanes, long_lists(sets)], ["node", "lanes", "shingles"])
 
-    return docs.select(F.col(text_col).cast("string")).mapInArrow(read, "node long, shingles array<long>")
+    return docs.select(F.col(text_col).cast("string")).mapInArrow(read, "node long, lanes array<long>, shingles array<long>")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are alike enough, by exact comparison."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    both = pairs.join(right, "b").join(left, "a")
+    """The pairs ``a``, ``b`` whose sets are alike enough: first by their sketches, then exactly."""
+    side = lambda name, column: sets.select(F.col("node").alias(name), F.col(column).alias(f"of_{name}"))
+    shared = F.size(F.array_intersect("of_a", "of_b"))
+    large = F.least("a", "b") >= LARGE_NODE
+    close = pairs.join(side("a", "lanes"), "a").join(side("b", "lanes"), "b")
+    close = close.where(shared >= F.when(large, AGREEING).otherwise(1)).select("a", "b").distinct()
+    close = bounded_broadcast(materialize(close), BROADCAST_ROWS)
+    both = side("b", "shingles").join(close, "b")
+    both = both.join(side("a", "shingles").join(bounded_broadcast(close.select("a").distinct(), BROADCAST_ROWS), "a"), "a")
     sizes = F.size("of_a") + F.size("of_b")
-    near = F.greatest(F.size("of_a"), F.size("of_b")) * percent <= F.least(F.size("of_a"), F.size("of_b")) * 100
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(near).where(common * 100 >= (sizes - common) * percent).select("a", "b")
+    return both.where(shared * 100 >= (sizes - shared) * percent).select("a", "b")
 
 
 def _grouped(members: DataFrame) -> DataFrame:
-    """Rows ``key``, ``node`` of keys that several nodes have, with the group's size and smallest node."""
-    groups = members.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("hub")).where("size > 1")
-    return members.join(groups, "key")
+    """Rows ``key``, ``node`` of keys that several nodes have, with the group's ``size`` and ``hub``.
+
+    The hub is the member that shares keys with the most others.  Among edited copies of a
+    text that is the original or the closest to it, which most copies are linked with.
+    """
+    sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    rows = stored(members.join(sizes, "key"), "groups")
+    weighed = rows.join(rows.groupBy("node").agg(F.sum("size").alias("met")), "node")
+    hubs = weighed.groupBy("key").agg(F.max(F.struct("met", "node"))["node"].alias("hub"))
+    return rows.join(hubs, "key")
 
 
 def _across(members: DataFrame, links: DataFrame) -> DataFrame:
     """Members of the groups that ``links`` leave in several components, with their component."""
-    rooted = members.join(components(links).withColumnRenamed("root", "known"), "node", "left").select(
-        "key", "node", "size", F.coalesce("known", "node").alias("root")
-    )
+    rooted = members.join(components(links).withColumnRenamed("root", "known"), "node", "left")
+    rooted = rooted.withColumn("root", F.coalesce("known", "node")).drop("known", "hub")
     open_keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     return rooted.join(open_keys.select("key"), "key", "left_semi")
 
 
-def _between(members: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a key and are in different components."""
-    other = members.select("key", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    return (
-        members.join(other, "key")
-        .where("node < b and root != root_b")
-        .select(F.col("node").alias("a"), "b")
-        .distinct()
-    )
+def _between(members: DataFrame, percent: int | None = None) -> DataFrame:
+    """Pairs of nodes that share a key and are in different components.
+
+    With ``percent``, keys are shingles in an order common to all sets, and ``left`` says how
+    many of a node's shingles come from this one on.  If it is the first that two alike sets
+    share, all their common ones do; pairs for which that is too few are left out.
+    """
+    other = members.select("key", *[F.col(c).alias(f"{c}_b") for c in members.columns if c != "key"])
+    apart = (F.col("node") < F.col("node_b")) & (F.col("root") != F.col("root_b"))
+    if percent:
+        apart &= F.least("left", "left_b") * (100 + percent) >= (F.col("n") + F.col("n_b")) * percent
+    pairs = members.join(other, (members["key"] == other["key"]) & apart)
+    return pairs.select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def _rarest(sets: DataFrame, percent: int) -> DataFrame:
-    """``key``, ``node``: of each set the rarest shingles, so many that alike sets share one of them."""
+    """``key``, ``node``, ``n``, ``left``: of each set the rarest shingles, so many that alike sets share one."""
     rows = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
     held = rows.groupBy("key").agg(F.count("*").alias("held"))
     place = F.row_number().over(Window.partitionBy("node").orderBy("held", "key"))
@@ -152,7 +174,7 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
         .withColumn("place", place)
         .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
         .where("held > 1")
-        .select("key", "node")
+        .select("key", "node", "n", (F.col("n") - F.col("place") + 1).alias("left"))
     )
 
 
@@ -165,17 +187,18 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Rows with equal sets are compared once for all.  Rows without an id have no component.
 
     Candidates are compared in steps, so that no group is expanded into all its pairs: each
-    member with the group's smallest node; then, in groups still in several components,
+    member with the group's hub; then, in groups still in several components,
     members of different ones.  Groups above ``GROUP`` members that are still open share a
     widespread passage; their members are joined anew on their rarest shingles, of which
     alike sets share at least one.
     """
     found = stored(profiles(docs, id_col, text_col, percent), "set-profiles")
     firsts = found.where("n_shingles > 0 and id is not null").groupBy("node").agg(F.min("id").alias("id"))
-    keys = found.join(firsts, ["node", "id"], "left_semi").select("node", F.explode("lanes").alias("key")).distinct()
+    keys = found.join(firsts, ["node", "id"], "left_semi").select("node", F.explode("lanes").alias("key"))
     members = stored(_grouped(keys), "lane-groups")
     wanted = firsts.join(members.select("node").distinct(), "node", "left_semi").select(F.col("id").alias(id_col))
-    sets = stored(_shingles(docs.join(wanted, id_col, "left_semi"), text_col).dropDuplicates(["node"]), "shingle-sets")
+    chosen = docs.join(bounded_broadcast(materialize(wanted), BROADCAST_ROWS), id_col, "left_semi")
+    sets = stored(_shingles(chosen, text_col, percent), "shingle-sets")
 
     def hubs(rows: DataFrame) -> DataFrame:
         return rows.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
@@ -185,9 +208,9 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     links = materialize(links.union(_linked(_between(still.where(F.col("size") <= GROUP)), sets, percent)))
     crowded = materialize(still.where(F.col("size") > GROUP).select("node").distinct())
     if not crowded.isEmpty():
-        rare = materialize(_grouped(_rarest(sets.join(crowded, "node", "left_semi"), percent)))
+        rare = materialize(_grouped(_rarest(sets.join(crowded, "node", "left_semi").dropDuplicates(["node"]), percent)))
         links = materialize(links.union(_linked(hubs(rare), sets, percent)))
-        links = links.union(_linked(_between(_across(rare, links)), sets, percent))
+        links = links.union(_linked(_between(_across(rare, links), percent), sets, percent))
 
     rooted = firsts.join(components(links), "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
