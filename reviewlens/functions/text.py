@@ -102,7 +102,7 @@ def tokens(cleaned: Column | str) -> Column:
 
 def ascii_letter_tokens(c: Column | str) -> Column:
     """Maximal runs of ASCII letters, lower-cased, in order."""
-    return F.regexp_extract_all(F.lower(_col(c)), F.lit(r"([a-z]+)"), 1)
+    return F.transform(F.regexp_extract_all(_col(c), F.lit(r"([A-Za-z]+)"), 1), F.lower)
 
 
 def _sql_regex(pattern: str) -> str:

@@ -165,19 +165,12 @@ def extractive_summaries(
     )
 
 
-def summary_text(extract: Column, low_data: Column, product_name: Column, avg_rating: Column, review_count: Column) -> Column:
-    """The report summary: the extract, a low-data note, or a rating-only fallback without text."""
+def summary_text(extract: Column, product_name: Column, avg_rating: Column, review_count: Column) -> Column:
+    """The report summary: the extract, or the product's rating if it has no review text."""
     rating = F.format_string("%.1f", F.coalesce(avg_rating, F.lit(0.0)))
-    fallback = F.concat(
-        F.coalesce(product_name, F.lit("This product")),
-        F.lit(" has no review text to summarise; rated "),
-        rating,
-        F.lit("/5.0 from "),
-        review_count.cast("string"),
-        F.lit(" reviews."),
-    )
-    note = F.concat(F.lit(" Note: summary based on limited review data ("), review_count.cast("string"), F.lit(" reviews)."))
-    return F.when(extract.isNull(), fallback).when(low_data, F.concat(extract, note)).otherwise(extract)
+    name = F.coalesce(product_name, F.lit("This product"))
+    rated = F.concat(name, F.lit(" has no review text to summarise; rated "), rating, F.lit(" from "), review_count, F.lit(" reviews."))
+    return F.coalesce(extract, rated)
 
 
 def first_image_lists(reviews: DataFrame, key: str = "asin") -> DataFrame:
@@ -240,7 +233,7 @@ def product_report(top: DataFrame, requests: DataFrame, summaries: DataFrame, im
         F.coalesce(F.col("composite_score"), zero).alias("composite_score"),
         "scoring_method",
         used.cast("int").alias("reviews_used_for_summary"),
-        summary_text(F.col("extract"), low, F.col("product_name"), F.col("avg_rating"), F.col("review_count")).alias("summary"),
+        summary_text(F.col("extract"), F.col("product_name"), F.col("avg_rating"), F.col("review_count")).alias("summary"),
         F.coalesce(F.col("review_note"), F.lit("N/A")).alias("review_note"),
         low.alias("is_low_data_category"),
     )
@@ -250,32 +243,16 @@ def product_report(top: DataFrame, requests: DataFrame, summaries: DataFrame, im
     return report.select(*[F.col(c).cast("int").alias(c) if c.endswith("_rank") else F.col(c) for c in REPORT_COLUMNS])
 
 
-LOW_DATA_WARNING = "Please note that there is little data available for this product."
-
-
 def product_cards(report: DataFrame) -> DataFrame:
-    """Display text per reported product: title, best image, facts, warning and summary.
+    """What a page shows of each reported product, one column per fact.
 
-    The card is Markdown; ``image`` is the first trusted, decoded image URL of
-    the product's image list, or the placeholder.
+    ``image`` is the first trusted, decoded image URL of the product's image
+    list, or the placeholder; ``title`` is the name, or the code without one.
     """
-    image = best_image_url(F.when(F.col("image_url") != NO_IMAGE, F.col("image_url")))
-    staged = report.withColumn("image", image).withColumn(
-        "warning", F.when(F.col("is_low_data_category"), F.lit(LOW_DATA_WARNING))
-    )
-    card = F.concat_ws(
-        "\n",
-        F.format_string("### %s", F.coalesce(F.col("product_name"), F.col("asin"))),
-        F.format_string('<img src="%s" alt="%s" width="300"/>', F.col("image"), F.coalesce(F.col("product_name"), F.col("asin"))),
-        F.when(F.col("warning").isNotNull(), F.format_string("**%s**", F.col("warning"))),
-        F.format_string("**ASIN:** %s", F.col("asin")),
-        F.format_string("**Average Rating:** %.2f", F.col("avg_rating")),
-        F.format_string("**Review Count:** %d", F.col("review_count")),
-        F.format_string("**Sentiment Summary:** %s", F.col("sentiment_description")),
-        F.lit("**Summary:**"),
-        F.col("summary"),
-    )
-    return staged.select("category", "rank", "asin", "product_name", "image", "warning", card.alias("card"))
+    listed = F.when(F.col("image_url") != NO_IMAGE, F.col("image_url"))
+    facts = ["avg_rating", "review_count", "sentiment_description", "summary", "is_low_data_category"]
+    title = F.coalesce("product_name", "asin").alias("title")
+    return report.select("category", "rank", "asin", title, best_image_url(listed).alias("image"), *facts)
 
 
 def ngrams(words: Column, n: int) -> Column:

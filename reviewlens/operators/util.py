@@ -26,8 +26,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``.  Only when the session names none
-    (local runs and tests) a fresh local folder is created and registered.
+    Read from ``spark.checkpoint.dir``.  Only a local session may leave it unset;
+    a fresh local folder is then created and registered.
     """
     conf = spark.sparkContext.getConf()
     path = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
@@ -35,6 +35,8 @@ def work_dir(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         path = tempfile.mkdtemp(prefix="reviewlens-")
     spark.sparkContext.setCheckpointDir(path)
     return path

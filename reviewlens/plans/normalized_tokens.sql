@@ -4,8 +4,8 @@ WITH strings AS (
     ) WHERE categories IS NOT NULL
 ),
 toks AS (
-    SELECT s.categories, t.pos, t.tok
-    FROM strings s, unnest(regexp_extract_all(lower(s.categories), '[a-z]+')) WITH ORDINALITY AS t(tok, pos)
+    SELECT s.categories, t.pos, lower(t.tok) AS tok
+    FROM strings s, unnest(regexp_extract_all(s.categories, '[A-Za-z]+')) WITH ORDINALITY AS t(tok, pos)
 ),
 kept AS (
     SELECT k.categories, k.pos, coalesce(l.lemma, k.tok) AS word

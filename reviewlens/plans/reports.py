@@ -79,10 +79,10 @@ def _summaries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def extractive_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to five extracted sentences per selected product, with low-data note or rating-only fallback."""
+    """Up to five extracted sentences per selected product, with a low-data flag, or the rating without text."""
     top, _, requests, summaries = _summaries(spark, data_dir)
     joined = top.join(requests.select("asin", "low_data", "texts_used"), "asin").join(summaries, "asin", "left")
-    summary = reports.summary_text(F.col("extract"), F.col("low_data"), F.col("product_name"), F.col("avg_rating"), F.col("review_count"))
+    summary = reports.summary_text(F.col("extract"), F.col("product_name"), F.col("avg_rating"), F.col("review_count"))
     return joined.select(
         "category",
         "asin",
@@ -104,7 +104,7 @@ def product_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Display card per reported product with the best image and a low-data warning."""
+    """What a page shows of each reported product: title, best image, facts, summary and low-data flag."""
     return reports.product_cards(_report(spark, data_dir))
 
 

@@ -13,14 +13,17 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     writer.parquet(path)
 
 
+NULL_MARK = "\\N"
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Headed CSV folder; fields with separators, quotes or newlines are quoted, nulls are empty."""
+    """Headed CSV folder; fields with separators, quotes or newlines are quoted, nulls are written as ``NULL_MARK``."""
     (
         df.write.mode(mode)
         .option("header", True)
         .option("quoteAll", False)
         .option("escape", '"')
-        .option("nullValue", "")
+        .option("nullValue", NULL_MARK)
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -35,7 +38,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
-        .option("nullValue", "")
+        .option("nullValue", NULL_MARK)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

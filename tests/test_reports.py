@@ -1,6 +1,4 @@
-"""Per-product text, summaries and overlap on small hand-built rows, checked against plain Python."""
-
-from collections import Counter
+"""Per-product text, summaries and overlap on small hand-built rows."""
 
 from pyspark.sql import functions as F
 
@@ -44,28 +42,16 @@ def test_first_texts_skip_blank_and_null(spark):
     assert "C" not in got
 
 
-def test_ngram_overlap_matches_brute_force(spark):
+def test_ngram_overlap(spark):
     df = _df(spark)
     usable = reports.usable_texts(df)
     summary = usable.filter(F.col("review_id").isin(1, 6))
     keys = df.filter(F.col("asin").isNotNull()).select("asin")
     got = {r["asin"]: r for r in reports.ngram_overlap(summary, usable, keys).collect()}
 
-    def words(t):
-        import re
-
-        t = re.sub(r"<[^>]*>", " ", t.lower())
-        t = re.sub(r"[^\w\s]", " ", t)
-        return t.split()
-
-    for asin in ("A", "B"):
-        ref = Counter(w for i, a, t in ROWS if a == asin and t and t.strip() for w in words(t))
-        summ = Counter(w for i, a, t in ROWS if a == asin and i in (1, 6) for w in words(t))
-        overlap = sum(min(c, ref[w]) for w, c in summ.items())
-        p, r = overlap / sum(summ.values()), overlap / sum(ref.values())
-        assert abs(got[asin]["precision"] - p) < 1e-12
-        assert abs(got[asin]["recall"] - r) < 1e-12
-        assert abs(got[asin]["f1"] - 2 * p * r / (p + r)) < 1e-12
+    # Product A: all 5 words of the summary occur among 14 reference words.  Product B: both are the same 5 words.
+    for asin, want in (("A", (1.0, 5 / 14, 10 / 19)), ("B", (1.0, 1.0, 1.0))):
+        assert all(abs(got[asin][k] - x) < 1e-12 for k, x in zip(("precision", "recall", "f1"), want, strict=True))
     assert got["C"]["precision"] == got["C"]["recall"] == got["C"]["f1"] == 0.0
 
 
@@ -104,3 +90,23 @@ def test_category_reports_round_trip_and_missing_folders_are_skipped(spark):
     both = read_reports(spark, [f"{base}/reports"])
     assert sorted(r["asin"] for r in both.collect()) == ["B0A", "B0B"]
     assert read_reports(spark, [f"{base}/nothing"]) is None
+
+
+def test_csv_keeps_empty_and_null_apart(spark):
+    from reviewlens.operators.util import fresh_path
+    from reviewlens.sources.files import read_csv, write_csv
+
+    rows = [("", 1), (None, 2), ('a "b", c\nd', 3), (" x ", None)]
+    path = fresh_path(spark, "csv-test")
+    write_csv(spark.createDataFrame(rows, "name string, n int"), path)
+    assert sorted(map(tuple, read_csv(spark, path, "name string, n int").collect()), key=str) == sorted(rows, key=str)
+
+
+def test_histogram_bounds_and_sketches_of_empty_strings(spark):
+    from reviewlens.operators.profile import approx_distinct_by, histogram
+
+    values = spark.createDataFrame([(x / 10,) for x in range(-10, 11)], "x double")
+    bins = histogram(values, "x", 20).orderBy("bin").collect()
+    assert [b["count"] for b in bins] == [1] * 19 + [2]
+    names = spark.createDataFrame([("g", ""), ("g", "a"), ("g", None)], "g string, name string")
+    assert approx_distinct_by(names, "g", {"name": "names"}).first()["names"] == 2

@@ -1,38 +1,25 @@
-"""Text cleaning on hand-written edge cases, compared with the same rules in plain Python."""
+"""Text cleaning on edge cases with their expected results written out."""
 
-import re
+from reviewlens.functions.text import ascii_letter_tokens, clean_clustering_text, clean_text, light_clean
 
-from reviewlens.functions.text import clean_clustering_text, clean_text, light_clean
-
-# Made-up review snippets for the test: markup next to punctuation, entities, non-breaking spaces, digits.
+# Made-up review snippets for the test: text, cleaned, cleaned for clustering, with white space collapsed.
 CASES = [
-    "Unclear.<br>Figured it out",
-    "Great!!<b>Loud</b>&amp; clear",
-    "  Tabs\tand\nnew lines  ",
-    "Très bien, 10/10 — 5 stars",
-    "<<not a tag",
-    "",
-    None,
+    ("Unclear.<br>Figured it out", "unclear figured it out", "unclear figured it out", "Unclear.<br>Figured it out"),
+    ("Great!!<b>Loud</b>&amp; clear", "great loud amp clear", "great loud amp clear", "Great!!<b>Loud</b>&amp; clear"),
+    ("  Tabs\tand\nnew lines  ", "tabs and new lines", "tabs and new lines", "Tabs and new lines"),
+    ("Très bien, 10/10 — 5 stars", "très bien 10 10 5 stars", "très bien stars", "Très bien, 10/10 — 5 stars"),
+    ("<<not a tag", "not a tag", "not a tag", "<<not a tag"),
+    ("", "", "", ""),
+    (None, None, "", None),
 ]
 
 
-def _py_clean(t, digits=False):
-    if t is None:
-        return None if not digits else ""
-    t = re.sub(r"<[^>]*>", " ", t.lower())
-    if digits:
-        t = re.sub(r"\d+", " ", t)
-        t = re.sub(r"[^\w\s]|\d", " ", t)
-    else:
-        t = re.sub(r"[^\w\s]", " ", t)
-    return re.sub(r"\s+", " ", t).strip()
+def test_cleaning(spark):
+    df = spark.createDataFrame([(i, case[0]) for i, case in enumerate(CASES)], "id int, text string")
+    got = df.select("id", clean_text("text"), clean_clustering_text("text"), light_clean("text")).collect()
+    assert {r[0]: tuple(r)[1:] for r in got} == {i: case[1:] for i, case in enumerate(CASES)}
 
 
-def test_cleaning_matches_python_rules(spark):
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(CASES)], "id int, text string")
-    got = df.select("id", clean_text("text").alias("c"), clean_clustering_text("text").alias("k"), light_clean("text").alias("l"))
-    for r in got.collect():
-        t = CASES[r["id"]]
-        assert r["c"] == _py_clean(t), (t, r["c"])
-        assert r["k"] == _py_clean(t, digits=True), (t, r["k"])
-        assert r["l"] == (None if t is None else re.sub(r"\s+", " ", t).strip())
+def test_letter_tokens_are_cut_before_lower_casing(spark):
+    df = spark.createDataFrame([("İpad Mini-2 CASE",)], "text string")
+    assert df.select(ascii_letter_tokens("text")).first()[0] == ["pad", "mini", "case"]
