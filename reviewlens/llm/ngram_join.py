@@ -106,15 +106,16 @@ def profiles(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataF
 
 
 def _shingles(docs: DataFrame, text_col: str, percent: int) -> DataFrame:
-    """``node``, sketch ``lanes`` and sorted distinct hashes ``shingles`` of each text."""
+    """``node``, ``lanes``, the sketch cut to 16 bits a lane, and sorted distinct ``shingles`` of each text."""
     def read(batches):
         for batch in batches:
             for part in pieces(batch, 0):
                 sets = list(_sets(part, 0))
-                lanes = long_lists([_lanes(s, percent) for s in sets])
+                lanes = long_lists([_lanes(s, percent) >> np.uint64(48) for s in sets])
+                lanes = pa.ListArray.from_arrays(lanes.offsets, pa.array(lanes.values.to_numpy().astype(np.int16)))
                 yield pa.RecordBatch.from_arrays([_nodes(sets), lanes, long_lists(sets)], ["node", "lanes", "shingles"])
 
-    return docs.select(F.col(text_col).cast("string")).mapInArrow(read, "node long, lanes array<long>, shingles array<long>")
+    return docs.select(F.col(text_col).cast("string")).mapInArrow(read, "node long, lanes array<short>, shingles array<long>")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
