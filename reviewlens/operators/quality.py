@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.labels import volume_factor
 from reviewlens.functions.vectors import cosine
+from reviewlens.operators.profile import by_group_and_all
 from reviewlens.operators.semantic import mean_vector
 
 NEUTRAL_COHERENCE = 0.5
@@ -146,3 +147,26 @@ def normalize_predictions(df: DataFrame, column: str, out: str = "normalized") -
         .otherwise(minmax)
     )
     return df.withColumn(out, value).withColumn("rule", rule)
+
+
+def scoring_summary(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Coverage and confidence of the predictions and means of the product scores, per category and for ``All``.
+
+    ``products`` are scored from ``reviews``.  Reviews of no product count for ``All`` only.
+    """
+    per_product = reviews.groupBy("asin").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("has_prediction").alias("valid"), F.sum("confidence").alias("sure")
+    )
+    means = ["composite_score", "positive_ratio", "negative_ratio", "neutral_ratio"]
+    rows = per_product.join(products.select("asin", "category", *means), "asin", "left")
+    sums = [F.count("asin").alias("products"), F.sum("n").alias("reviews"), F.sum("valid").alias("valid_predictions"), F.sum("sure").alias("sure")]
+    summary = by_group_and_all(rows, "category", sums + [F.avg(c).alias(f"avg_{c}") for c in means], "All")
+    return summary.where("category is not null").select(
+        "category",
+        "products",
+        "reviews",
+        "valid_predictions",
+        F.try_divide("valid_predictions", "reviews").alias("coverage"),
+        F.try_divide("sure", "reviews").alias("avg_confidence"),
+        *[f"avg_{c}" for c in means],
+    )

@@ -10,12 +10,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.operators.util import materialize
+
 
 def _score_order(score: str) -> Column:
     # Scores are rounded before ordering so floating-point noise cannot beat the tie-breaker.
     return F.round(F.col(score), 10).desc_nulls_last()
 
 
+def numbered(df: DataFrame, column: str, out: str = "position") -> DataFrame:
+    """``df`` with each row's 1-based place in the order of ``column``, without one task for all rows.
+
+    Rows are dealt into ranges of the column; each range is numbered on its own, from the
+    count of rows in the ranges before it.
+    """
+    placed = materialize(df.repartitionByRange(column).withColumn("_range", F.spark_partition_id()))
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(column))
+    return placed.join(before, "_range").withColumn(out, F.col("_before") + place).drop("_range", "_before")
+
+
 def top_k_per_group(
     df: DataFrame,
     group: str | list[str],

@@ -93,3 +93,10 @@ def rule_labels(polarity_df: DataFrame) -> DataFrame:
         rating_band("rating").alias("rating_band"),
         rating_sentiment("rating").alias("rating_sentiment"),
     )
+
+
+def label_reviews(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``reviews`` with the ``polarity_label`` of their text; rows may repeat, ids included."""
+    keyed = reviews.withColumn("_text", F.xxhash64("text"))
+    found = review_polarity(keyed, lexicon, ["_text"]).select("review_id", "_text", polarity_label("polarity").alias("polarity_label"))
+    return keyed.join(found, ["review_id", "_text"], "left").select(*reviews.columns, "polarity_label")

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlens.functions.labels import polarity_label
+from reviewlens.functions.labels import hybrid_sentiment, polarity_label, rating_band, rating_sentiment
 from reviewlens.functions.text import clean_text
 from reviewlens.operators import evaluate, models
 from reviewlens.operators.categories import category_training_set as training_strings
 from reviewlens.operators.cleaning import dedup_reviews
 from reviewlens.operators.features import letter_runs_sql, tfidf_long
+from reviewlens.operators.profile import crosstab_with_margins
 from reviewlens.operators.sentiment import lexicon_polarity, review_polarity
 from reviewlens.operators.split import stratified_folds, stratified_split
 from reviewlens.operators.util import fresh_path
@@ -84,6 +85,36 @@ def sentiment_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path + "/report")
 
 
+def sentiment_model_vs_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of the sentiment model beside each review's star rating.
+
+    ``hybrid_label`` is the prediction after the rating has overruled an opposite one.  Beside
+    the model, folder ``ratings`` gets the accuracy of both labels against the rating's
+    (``agreement``), predictions per rating band (``bands``) and the mismatches (``mismatches``).
+    """
+    holdout, path = train_sentiment_model(spark, data_dir)
+    ratings = common.reviews(spark, data_dir).select("review_id", "rating").dropDuplicates(["review_id"])
+    rated = holdout.join(ratings, "review_id").select(
+        "review_id",
+        "rating",
+        rating_band("rating").alias("rating_band"),
+        rating_sentiment("rating").alias("rating_sentiment"),
+        "weak_label",
+        "predicted_label",
+    )
+    wrong = lambda label, band: (F.col("predicted_label") == label) & (F.col("rating_band") == band)
+    mismatch = F.coalesce(wrong("positive", "low") | wrong("negative", "high"), F.lit(False))
+    judged = rated.withColumn("hybrid_label", hybrid_sentiment("predicted_label", "rating_sentiment")).withColumn("mismatch", mismatch)
+    write_parquet(judged, path + "/ratings/reviews")
+    judged = spark.read.parquet(path + "/ratings/reviews")
+    agreement = evaluate.label_agreement(judged, ["predicted_label", "hybrid_label"], ["rating_sentiment"])
+    write_parquet(agreement, path + "/ratings/agreement")
+    write_parquet(crosstab_with_margins(judged, "predicted_label", "rating_band"), path + "/ratings/bands")
+    counts = judged.agg(F.count_if("mismatch").alias("mismatches"), F.avg(F.col("mismatch").cast("int")).alias("share"))
+    write_parquet(counts, path + "/ratings/mismatches")
+    return judged
+
+
 def train_logistic_sentiment(spark: SparkSession, data_dir: str, max_iter: int = 200) -> DataFrame:
     """The comparison model: multinomial logistic regression on the same features and holdout."""
     train, test = _split_training(spark, data_dir)
@@ -94,7 +125,7 @@ def train_logistic_sentiment(spark: SparkSession, data_dir: str, max_iter: int =
     return models.predict_labels(model, test, keep=["review_id", "weak_label"])
 
 
-def reload_saved_model(spark: SparkSession, data_dir: str, trees: int = 20) -> DataFrame:
+def reload_saved_model(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:
     """Save the sentiment model, reload it and predict every review with both copies.
 
     ``same`` is true where the reloaded model's label equals the in-memory one.

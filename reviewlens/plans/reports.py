@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.labels import polarity_label
 from reviewlens.functions.urls import best_image_url
 from reviewlens.operators import reports
+from reviewlens.operators.contrast import praise_and_complaints
 from reviewlens.operators.ranking import top_k_per_group, top_products_per_category
 from reviewlens.operators.scoring import product_scores
 from reviewlens.operators.sentiment import review_polarity
@@ -200,3 +201,8 @@ def positive_review_report(
         F.coalesce(F.col("extract"), F.lit("")).alias("summary"),
         best_image_url("image_urls").alias("image_url"),
     )
+
+
+def product_praise_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that set each product's bad reviews apart from its good ones, and the reverse."""
+    return praise_and_complaints(common.reviews(spark, data_dir), read_table(spark, data_dir, "stop_words"))

@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.labels import LOW_DATA_CATEGORIES, sentiment_description as describe_sentiment
 from reviewlens.operators import ranking
-from reviewlens.operators.profile import describe_numeric
+from reviewlens.operators.profile import describe_spread
 from reviewlens.operators.scoring import PRODUCT_SCORE_COLUMNS, SIMPLIFIED_METHOD, volume_tiers as tiers
+from reviewlens.operators.scoring import product_scores as score_reviews
+from reviewlens.operators.sentiment import label_reviews
+from reviewlens.operators.util import fresh_path
 from reviewlens.plans import common
+from reviewlens.plans.enrich import build_enriched_reviews
+from reviewlens.sources.files import write_parquet
+from reviewlens.sources.tables import read_table
 
 
 def product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +23,26 @@ def product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.scores(spark, data_dir).select(*PRODUCT_SCORE_COLUMNS)
 
 
+def prepare_reviews(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the enriched reviews with the sentiment label of their text to ``path``."""
+    write_parquet(label_reviews(build_enriched_reviews(spark, data_dir), read_table(spark, data_dir, "lexicon_terms")), path)
+
+
+def score_prepared(spark: SparkSession, path: str) -> DataFrame:
+    """Product scores from the table of :func:`prepare_reviews` alone, by text sentiment where there is one."""
+    label = F.col("polarity_label")
+    classes = F.when(label == "negative", 0).when(label == "neutral", 1).when(label == "positive", 2)
+    rows = spark.read.parquet(path).withColumn("predicted_class", classes)
+    return score_reviews(rows, prediction_col="predicted_class").select(*PRODUCT_SCORE_COLUMNS)
+
+
+def score_stored_reviews(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Prepare all reviews once in a stored table, then score every product from that table."""
+    path = path or fresh_path(spark, "prepared-reviews")
+    prepare_reviews(spark, data_dir, path)
+    return score_prepared(spark, path)
+
+
 def top_products_per_category(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The three best-scoring products of every meta category: the main result."""
     top = ranking.top_products_per_category(common.scores(spark, data_dir), k)
@@ -78,7 +104,7 @@ def scoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.array(*[F.struct(F.lit(c).alias("item"), F.col(c).cast("double").alias("value")) for c in overall.columns])
         ).alias("kv"),
     ).select("section", "kv.item", "kv.value")
-    dist = describe_numeric(s, "composite_score")
+    dist = describe_spread(s, "composite_score")
     stat_cols = ["count", "mean", "stddev", "min", "q25", "median", "q75", "max"]
     score_long = dist.select(
         F.lit("score").alias("section"),

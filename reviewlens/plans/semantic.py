@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.labels import polarity_label
 from reviewlens.operators import quality, semantic as sem
+from reviewlens.operators.categories import attach_meta_category
 from reviewlens.operators.models import predict_with_confidence as with_confidence, train_vector_classifier
 from reviewlens.operators.ranking import top_k_per_group, top_products_per_category
 from reviewlens.operators.sentiment import review_polarity
@@ -107,18 +108,27 @@ def normalize_prediction_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("review_id", "raw_prediction", "sentiment", "rule")
 
 
-def advanced_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality-weighted product scores over reviews with text and rating."""
+def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews with text and rating, their quality, meta category, and the vector model's sentiment and confidence."""
     rated = _quality(spark, data_dir)
     model = _vector_model(spark, data_dir)
     scored = with_confidence(rated, model, "vector")
     raw = F.when(F.col("has_prediction"), F.col("predicted_class").cast("double"))
     norm = quality.normalize_predictions(scored.withColumn("_raw", raw), "_raw", "sentiment")
-    lookup = common.lookup(spark, data_dir)
-    from reviewlens.operators.categories import attach_meta_category
+    return attach_meta_category(norm, common.lookup(spark, data_dir))
+
+
+def advanced_scoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage, confidence, mean score and class ratios of the advanced scores, per category and overall."""
+    needed = ["asin", "review_id", "name", "meta_category", "rating", "do_recommend", "quality", "sentiment", "confidence"]
+    judged = materialize(_judged(spark, data_dir).select(*needed, "has_prediction"))
+    products = quality.advanced_score(quality.weighted_product_metrics(judged))
+    return quality.scoring_summary(judged, products.withColumn("category", F.col("first.cat")))
 
-    with_meta = attach_meta_category(norm, lookup)
-    metrics = quality.weighted_product_metrics(with_meta)
+
+def advanced_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality-weighted product scores over reviews with text and rating."""
+    metrics = quality.weighted_product_metrics(_judged(spark, data_dir))
     scored_products = quality.advanced_score(metrics)
     return scored_products.select(
         "asin",

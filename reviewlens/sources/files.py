@@ -3,6 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reviewlens.sources.tables import REVIEW_FEED_SCHEMA, union_sources
+
+# Headers of landed review files and the columns they fill; other headers equal their column's name.
+CSV_HEADERS = {
+    "asins": "asin",
+    "primaryCategories": "primary_categories",
+    "imageURLs": "image_urls",
+    "reviews.rating": "rating",
+    "reviews.doRecommend": "do_recommend",
+    "reviews.numHelpful": "num_helpful",
+    "reviews.text": "text",
+    "reviews.title": "title",
+    "reviews.username": "username",
+}
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
@@ -46,15 +62,24 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     )
 
 
-def read_reviews_csv(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
-    """Read headed, quoted review CSV files (multi-line texts allowed) with an explicit schema."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .csv(paths)
-    )
+def read_reviews_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Landed review CSV files as one table with the columns and types of the review feed.
+
+    The files under one path share a layout; layouts may differ between paths, as columns are
+    found by their header.  Columns that a path lacks are null, and so are empty fields.
+    Quoted texts may hold line breaks, so a file is read by one task: land many files.
+    """
+    options = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n"}
+
+    def typed(path: str) -> DataFrame:
+        raw = spark.read.options(**options).csv(path)
+        found = {CSV_HEADERS.get(header, header): F.col(f"`{header}`") for header in raw.columns}
+        return raw.select(*[
+            F.nullif(found.get(f.name, F.lit(None).cast("string")), F.lit("")).cast(f.dataType).alias(f.name)
+            for f in REVIEW_FEED_SCHEMA.fields
+        ])
+
+    return union_sources([typed(path) for path in paths])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
