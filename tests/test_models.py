@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from reviewlens.operators import models
 from reviewlens.operators.split import stratified_split
 from reviewlens.operators.util import fresh_path
+from reviewlens.plans import ml
 
 # Made-up review texts for the test: each label has its own words plus shared filler.
 WORDS = {"positive": ["great", "love", "excellent"], "negative": ["broken", "awful", "refund"], "neutral": ["okay", "average", "fine"]}
@@ -57,3 +58,10 @@ def test_vector_model_confidences_are_probabilities(spark):
             assert r["confidence"] == max(r["probabilities"])
     none = models.predict_with_confidence(df, None).filter("has_prediction").count()
     assert none == 0
+
+
+def test_forest_beats_majority_clearly_on_reviews(spark, sf001):
+    holdout, _ = ml.train_sentiment_model(spark, sf001, trees=20)
+    right, rows = holdout.agg(F.count_if(F.col("weak_label") == F.col("predicted_label")), F.count("*")).first()
+    majority = holdout.groupBy("weak_label").count().agg(F.max("count")).first()[0]
+    assert right / rows > majority / rows + 0.1
