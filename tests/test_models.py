@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import models
 from reviewlens.operators.split import stratified_split
-from reviewlens.operators.util import fresh_path
+from reviewlens.operators.util import fresh_path, materialize
 from reviewlens.plans import ml
 
 # Made-up review texts for the test: each label has its own words plus shared filler.
@@ -23,7 +23,7 @@ def _labelled(spark, n=300):
 
 
 def test_forest_beats_majority_and_survives_save(spark):
-    split = stratified_split(_labelled(spark), "weak_label", 0.2, 42)
+    split = materialize(stratified_split(_labelled(spark), "weak_label", 0.2, 42))
     train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
     model = models.train_text_classifier(train, "text", "weak_label", models.random_forest(10), None)
     preds = models.predict_labels(model, test, keep=["review_id", "weak_label"])
