@@ -32,7 +32,7 @@ def lexicon_polarity(
     directly before it and by -0.5 when a negator is one of the two tokens
     before it.  The mean is clamped to [-1, 1]; no match gives 0 and a null
     text gives null.  ``matches`` counts the contributing tokens (0 for a null
-    text).
+    text); a lexicon word without a polarity contributes nothing.
     """
     lex = lexicon.select(F.lower("term").alias("term"), "kind", "polarity", "multiplier")
     words = bounded_broadcast(

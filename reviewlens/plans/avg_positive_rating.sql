@@ -29,7 +29,7 @@ contrib AS (
     LEFT JOIN negs n1 ON ex.i > 1 AND ex.t[ex.i - 1] = n1.term
     LEFT JOIN negs n2 ON ex.i > 2 AND ex.t[ex.i - 2] = n2.term
 ),
-pagg AS (SELECT review_id, avg(c) AS mean, count(*) AS matches FROM contrib GROUP BY review_id),
+pagg AS (SELECT review_id, avg(c) AS mean, count(c) AS matches FROM contrib GROUP BY review_id),
 pol AS (
     SELECT k.review_id, k.layout, k.rating, k.name, k.categories, k.text,
            CASE WHEN k.cleaned IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, coalesce(a.mean, 0.0))) END AS polarity,
