@@ -30,9 +30,6 @@ LANES = 40
 #: ``AGREEING`` of them with a chance below 1e-5 at the very threshold, and are seldom that close to it.
 LARGE_NODE = int(6 * 7) << 56
 AGREEING = 3
-#: Large sets with no more than this share of their lanes in crowded groups have enough others: linked
-#: ones agree in none of those with a chance below 1e-4 at the very threshold.
-TAKEN = 0.4
 #: Pairs and ids are sent to all executors up to this many rows of 16 bytes, and shuffled beyond.
 BROADCAST_ROWS = 1_000_000
 #: Groups of up to this many documents that share a lane are compared member by member.
@@ -193,8 +190,8 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Candidates are compared in steps, so that no group is expanded into all its pairs: each
     member with the group's hub; then, in groups still in several components,
     members of different ones.  Groups above ``GROUP`` members that are still open share a
-    widespread passage; members that have few other lanes are joined anew on their rarest
-    shingles, of which alike sets share at least one.
+    widespread passage or are a family of near copies; all their members are joined anew on
+    their rarest shingles, of which alike sets share at least one.
     """
     found = stored(profiles(docs, id_col, text_col, percent), "set-profiles")
     firsts = found.where("n_shingles > 0 and id is not null").groupBy("node").agg(F.min("id").alias("id"))
@@ -210,9 +207,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     links = materialize(_linked(hubs(members), sets, percent))
     still = materialize(_across(members, links))
     links = materialize(links.union(_linked(_between(still.where(F.col("size") <= GROUP)), sets, percent)))
-    taken = still.where(F.col("size") > GROUP).groupBy("node").agg(F.count("*").alias("taken"))
-    lanes = sets.select("node", F.size("lanes").alias("all")).join(taken, "node")
-    crowded = materialize(lanes.where((F.col("node") < LARGE_NODE) | (F.col("taken") > F.col("all") * TAKEN)).select("node").distinct())
+    crowded = materialize(_across(still.where(F.col("size") > GROUP), links).select("node").distinct())
     if not crowded.isEmpty():
         rare = materialize(_grouped(_rarest(sets.join(crowded, "node", "left_semi").dropDuplicates(["node"]), percent)))
         links = materialize(links.union(_linked(hubs(rare), sets, percent)))

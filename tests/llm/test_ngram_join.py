@@ -53,3 +53,25 @@ def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(7, text), (7, text), (9, text), (None, text)], "doc_id long, text string")
     got = sorted((r.id is None, r.id, r.component_id) for r in link_similar(docs).collect())
     assert got == [(False, 7, 7), (False, 7, 7), (False, 9, 7), (True, None, 7)]
+
+
+def test_copies_of_a_copy_in_a_large_family(spark):
+    """Texts too far from the family's original, but alike to one of its copies, belong to the family."""
+    rng = random.Random(8)
+    rows = []
+    for _ in range(4):
+        original = [f"w{rng.randrange(10**6)}" for _ in range(250)]
+        rows.append((len(rows), " ".join(original)))
+        for i in range(70):
+            copy = list(original)
+            copy[rng.randrange(20, 230)] = f"first{i}"
+            rows.append((len(rows), " ".join(copy)))
+            if i < 25:
+                changed = {j for j, word in enumerate(copy) if word.startswith("first")}
+                spots = rng.sample([j for j in range(4, 246, 5) if not changed & set(range(j - 5, j + 6))], 7)
+                for spot in spots:
+                    copy[spot] = f"second{i}"
+                rows.append((len(rows), " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = {r.id: (r.n_shingles, r.component_id) for r in link_similar(docs).collect()}
+    assert got == brute_force(rows)
