@@ -6,6 +6,10 @@ copies have the same.  The suffixes are sorted over the cluster, neighbours that
 their first words are compared, and their match is extended to the right and to the left.
 Matches reach as far as ``REACH`` words on either side of the key; as minimisers lie closer
 together than that, those of a longer passage cover it whole.
+
+Where a key stands in more than two places, the suffix that shares most with another need
+not be its neighbour.  There, every run of ``PASSAGE`` words whose minimiser is the key is
+looked up by its hash instead.
 """
 
 from __future__ import annotations
@@ -29,11 +33,11 @@ SUFFIX = "key long, onward binary, back binary, id long, at int"
 
 
 def minimisers(runs: np.ndarray) -> np.ndarray:
-    """Positions of the smallest value in any ``WINDOW`` neighbouring ones."""
+    """For each ``WINDOW`` neighbouring values, the position of the smallest one."""
     if len(runs) < WINDOW:
         return np.zeros(0, np.int64)
     views = np.lib.stride_tricks.sliding_window_view(runs, WINDOW)
-    return np.unique(np.arange(len(views)) + views.argmin(axis=1))
+    return np.arange(len(views)) + views.argmin(axis=1)
 
 
 def anchors(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -46,7 +50,7 @@ def anchors(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 places, keys, digests = [], [], []
                 for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True):
                     own = runs[a : max(a, b - KEY + 1)]
-                    places.append(minimisers(own))
+                    places.append(np.unique(minimisers(own)))
                     keys.append(own[places[-1]])
                     digests.append(run_hashes(words.hashes[a:b], int(b - a))[0] if b > a else np.uint64(0))
                 yield pa.RecordBatch.from_arrays(
@@ -91,6 +95,27 @@ def suffixes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"), "at").mapInArrow(read, SUFFIX)
 
 
+def passages(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id``, hash ``run`` and first word ``start`` of the runs of ``PASSAGE`` words with a minimiser in ``at``."""
+    def read(batches):
+        for batch in batches:
+            for part in pieces(batch, 1):
+                words = words_of(*text_bytes(part.column(1)))
+                keys, runs = run_hashes(words.hashes, KEY), run_hashes(words.hashes, PASSAGE)
+                starts, found = [], []
+                for i, places in enumerate(part.column(2).to_pylist()):
+                    a, b = words.bounds[i], words.bounds[i + 1]
+                    starts.append(np.flatnonzero(np.isin(minimisers(keys[a : max(a, b - KEY + 1)]), places)))
+                    found.append(runs[a + starts[-1]])
+                ids = part.column(0).take(pa.array(np.repeat(np.arange(len(starts)), [len(s) for s in starts])))
+                yield pa.RecordBatch.from_arrays(
+                    [ids, pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(starts).astype(np.int32))],
+                    ["id", "run", "start"],
+                )
+
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"), "at").mapInArrow(read, "id long, run long, start int")
+
+
 def _common(a: bytes, b: bytes) -> int:
     """How many leading words two runs of four-byte words share."""
     most = min(len(a), len(b))
@@ -100,28 +125,22 @@ def _common(a: bytes, b: bytes) -> int:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches of neighbours in sorted suffixes, and the first and last suffix as they are.
-
-    A suffix is also compared with the nearest one of another document if those next to it
-    are of its own.
-    """
+    """Matches of neighbours in sorted suffixes, and the first and last suffix as they are."""
     names = ["key", "onward", "back", "id", "at", "start", "end"]
     kinds = [pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
 
     def given(rows):
         return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names)
 
-    first = before = other = None
+    first = before = None
     for batch in batches:
         found = []
         for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             first = first or row
-            if before is not None and before[3] != row[3]:
-                other = before
-            if other is not None and other[0] == row[0]:
-                right, left = _common(other[1], row[1]), _common(other[2], row[2])
+            if before is not None and before[0] == row[0] and before[3] != row[3]:
+                right, left = _common(before[1], row[1]), _common(before[2], row[2])
                 if left + KEY + right >= PASSAGE:
-                    for _, _, _, key, at in (other, row):
+                    for _, _, _, key, at in (before, row):
                         found.append((None, None, None, key, None, at - left, at + KEY + right))
             before = row
         yield given(found)
@@ -146,26 +165,32 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Returns ``id``, ``spans``, an array of (start, end) in words, the end exclusive, and
     ``n_repeated``, the words in them; documents without such passages have no row, nor have
     rows without an id.  Documents of equal words are represented by the one with the
-    smallest id and repeated as a whole.  A passage is always found if it has ``KEY`` words
-    more than ``PASSAGE``; a shorter one is missed in the rare case that its suffix's
-    neighbours in the order share less of it than a suffix further away.
+    smallest id and repeated as a whole.  Every place that holds such a passage is found,
+    also if a document holds it several times or much of it is common to many documents.
     """
     found = stored(anchors(docs.where(F.col(id_col).isNotNull()), id_col, text_col), "anchors")
     long = found.where(F.col("words") >= PASSAGE)
     texts = long.groupBy("digest", "words").agg(F.min("id").alias("id"), F.max("id").alias("last"))
     alone = long.join(texts.select("digest", "id"), ["digest", "id"], "left_semi").dropDuplicates(["digest", "id"])
     each = alone.select("id", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("at").alias("at"))))
-    shared = each.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("key")
-    wanted = each.join(shared, "key", "left_semi").groupBy("id").agg(F.collect_list("at").alias("at"))
-    texts_of = docs.select(F.col(id_col).cast("long").alias("id"), text_col).join(wanted, "id")
+    held = each.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("places"))
+    shared = stored(held.where("low != high").select("key", "places"), "shared-keys")
+
+    def texts_with(keys: DataFrame) -> DataFrame:
+        wanted = each.join(keys, "key", "left_semi").groupBy("id").agg(F.collect_list("at").alias("at"))
+        return docs.select(F.col(id_col).cast("long").alias("id"), text_col).join(wanted, "id")
 
     order = ["key", "onward", "id", "at"]
     result = SUFFIX + ", start int, end int"
-    ordered = suffixes(texts_of, "id", text_col).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = suffixes(texts_with(shared.where("places = 2")), "id", text_col).repartitionByRange(*order).sortWithinPartitions(*order)
     matched = stored(ordered.mapInArrow(_compare, result), "matches")
     edges = matched.where("key is not null").select("key", "onward", "back", "id", "at")
     across = edges.repartition(1).sortWithinPartitions(*order).mapInArrow(_compare, result)
     spans = matched.union(across).where("start is not null").select("id", "start", "end")
+    runs = stored(passages(texts_with(shared.where("places > 2")), "id", text_col), "passages")
+    common = runs.groupBy("run").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
+    found_runs = runs.join(common.select("run"), "run", "left_semi")
+    spans = spans.union(found_runs.select("id", "start", (F.col("start") + PASSAGE).alias("end")))
     copied = long.join(texts.where("id != last").select("digest", "words"), ["digest", "words"], "left_semi")
     spans = spans.union(copied.select("id", F.lit(0), F.col("words").cast("int")))
     joined = spans.groupBy("id").agg(_joined(F.collect_set(F.struct("start", "end"))).alias("spans"))

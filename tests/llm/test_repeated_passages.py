@@ -40,3 +40,20 @@ def test_matches_comparing_all_runs(spark):
 
 def test_empty_table(spark):
     assert find_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_passages_around_a_common_formula(spark):
+    """A formula that many documents hold must not hide a longer passage that only two share."""
+    rng = random.Random(6)
+    vocabulary = [f"w{i}" for i in range(2000)]
+    formula = rng.choices(vocabulary, k=40)
+    rows = [(i, " ".join(rng.choices(vocabulary, k=30) + formula + rng.choices(vocabulary, k=30))) for i in range(300)]
+    for _ in range(30):
+        before = rng.randrange(13)
+        passage = rng.choices(vocabulary, k=before) + formula + rng.choices(vocabulary, k=12 - before)
+        for _ in range(2):
+            rows.append((len(rows), " ".join(rng.choices(vocabulary, k=30) + passage + rng.choices(vocabulary, k=30))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    got = {r.id: {w for s in r.spans for w in range(s.start, s.end)} for r in find_repeats(docs).collect()}
+    assert got == brute_force(rows)
+    assert len(got) >= 60
