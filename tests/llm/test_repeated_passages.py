@@ -57,3 +57,18 @@ def test_passages_around_a_common_formula(spark):
     got = {r.id: {w for s in r.spans for w in range(s.start, s.end)} for r in find_repeats(docs).collect()}
     assert got == brute_force(rows)
     assert len(got) >= 60
+
+
+def test_passages_held_several_times_by_one_document(spark):
+    rng = random.Random(7)
+    vocabulary = [f"w{i}" for i in range(2000)]
+    rows = []
+    for _ in range(10):
+        passage = rng.choices(vocabulary, k=55)
+        for times in (5, 1):
+            words = [word for _ in range(times) for word in passage + rng.choices(vocabulary, k=20)]
+            rows.append((len(rows), " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.id: (r.n_repeated, {w for s in r.spans for w in range(s.start, s.end)}) for r in find_repeats(docs).collect()}
+    assert got == {key: (len(held), held) for key, held in brute_force(rows).items()}
+    assert sum(n for n, _ in got.values()) >= 10 * 6 * 55
