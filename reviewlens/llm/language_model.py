@@ -1,12 +1,14 @@
 """Score texts with a probabilistic suffix tree and, for comparison, single-word counts.
 
-The tree's symbols are the bytes of lower-cased words, with a space before and after each.
-A context is a run of up to ``DEPTH`` symbols that doesn't reach beyond the start of its
-word.  It is kept if it is frequent and its next-symbol distribution diverges from that of
-its longest kept suffix.  A word's probability follows the longest kept context at each
-symbol and is the same wherever the word stands, so it is computed once per distinct word
-of a block of texts.  It is mixed with the word's own frequency, by the share of tokens that
-were new words in training.  Word counts come from all training texts, by shuffled aggregation.
+The tree's symbols are words and the end of a text; a context is the run of up to ``WORDS``
+words before one, the start of the text included.  It is kept if it occurs often enough and
+its next-word distribution diverges from that of its longest kept suffix.  The tree is a
+table that grows with the training texts and is joined with the runs of words of each text.
+
+The empty context's distribution mixes a word's own frequency with the probability of its
+spelling, by the share of tokens that were new words in training.  Spellings have a small
+suffix tree of their own, over the bytes of lower-cased words with a space before and after
+each.  All counts come from all training texts, by shuffled aggregation.
 """
 
 from __future__ import annotations
@@ -19,12 +21,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import stored
-from reviewlens.llm.text_arrays import pieces, text_bytes, words_of
+from reviewlens.llm.text_arrays import pieces, run_hashes, text_bytes, words_of
 
 DEPTH = 6
-#: Contexts below this share of all symbols are not considered; so there are at most DEPTH / SHARE.
+#: Words that a context of the tree has at most.
+WORDS = 2
+#: Least number of times that a context of words occurs in training, and its least gain in nats over them.
+LEAST = 4
+WORTH = 3.0
+#: Hashes that stand for the start and the end of a text.
+START, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
+#: Spelling contexts below this share of all symbols are not considered; so there are at most DEPTH / SHARE.
 SHARE = 2e-5
-#: Least gain of a context, in nats per symbol of the whole corpus.
+#: Least gain of a spelling context, in nats per symbol of the whole corpus.
 GAIN = 1e-6
 #: Weight of the shorter context's distribution, in counts.
 PRIOR = 4.0
@@ -175,13 +184,87 @@ def grow(contexts: np.ndarray, symbols: np.ndarray, times: np.ndarray) -> Suffix
     return SuffixTree(column, scores.astype(np.float32), follows, states[SPACE])
 
 
+def _runs(column: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Hashes of the runs of 1, 2, ... ``WORDS`` + 1 tokens from each token on, its text, and the tokens left in that."""
+    words = words_of(*text_bytes(column))
+    sizes = np.diff(words.bounds) + 2
+    ends = np.cumsum(sizes)
+    tokens = np.zeros(int(sizes.sum()), np.uint64)
+    tokens[ends - sizes], tokens[ends - 1] = START, END
+    tokens[np.arange(len(words.hashes)) + 2 * np.repeat(np.arange(len(sizes)), sizes - 2) + 1] = words.hashes
+    left = np.repeat(ends, sizes) - np.arange(len(tokens))
+    return [run_hashes(tokens, n) for n in range(1, WORDS + 2)], np.repeat(np.arange(len(sizes)), sizes), left
+
+
+def count_runs(docs: DataFrame, text_col: str) -> DataFrame:
+    """``run`` of ``length`` tokens, its ``context`` without the last one, ``suffix`` without the first, and ``times``."""
+    def read(batches):
+        for batch in batches:
+            for part in pieces(batch, 0, BLOCK_BYTES):
+                runs, _, left = _runs(part.column(0))
+                for length in range(2, WORDS + 2):
+                    at = np.flatnonzero(left >= length)
+                    found, first, times = np.unique(runs[length - 1][at], return_index=True, return_counts=True)
+                    at = at[first]
+                    columns = [found, runs[length - 2][at], runs[length - 2][at + 1]]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(at), length, np.int32)), *(pa.array(c.view(np.int64)) for c in columns), pa.array(times)],
+                        ["length", "run", "context", "suffix", "times"],
+                    )
+
+    each = docs.select(F.col(text_col).cast("string")).mapInArrow(read, "length int, run long, context long, suffix long, times long")
+    return each.groupBy("length", "run", "context", "suffix").agg(F.sum("times").alias("times"))
+
+
+def word_tree(runs: DataFrame, chances: DataFrame) -> DataFrame:
+    """The tree as ``run`` and ``value``; a text's log10 gain over ``chances`` is the sum over all its runs.
+
+    ``chances`` has the probability ``chance`` of each ``run`` of one token.  A kept context
+    gives every next word the share ``PRIOR`` / (its count + ``PRIOR``) of its chance by the
+    shorter context; the words seen after it gain on that.  The first part is the value of the
+    context itself, the second that of the context with the word.
+    """
+    values = []
+    for length in range(2, WORDS + 2):
+        own = runs.where(F.col("length") == length)
+        totals = own.groupBy("context").agg(F.sum("times").alias("total")).where(F.col("total") >= LEAST)
+        rows = own.join(chances.select(F.col("run").alias("suffix"), F.col("chance").alias("shorter")), "suffix").join(totals, "context", "left")
+        rows = rows.withColumn("longer", (F.col("times") + PRIOR * F.col("shorter")) / (F.col("total") + PRIOR))
+        rows = stored(rows.select("run", "context", "times", "total", "shorter", "longer"), "word-contexts")
+        gain = F.sum(F.col("times") * F.log(F.col("longer") / F.col("shorter")))
+        kept = rows.where("total is not null").groupBy("context", "total").agg(gain.alias("gain")).where(F.col("gain") >= WORTH)
+        kept = stored(kept.select("context", F.log10(PRIOR / (F.col("total") + PRIOR)).alias("value")), "kept-contexts")
+        values.append(kept.select(F.col("context").alias("run"), "value"))
+        known = rows.join(kept.select("context", F.lit(True).alias("kept")), "context", "left")
+        values.append(known.where("kept").select("run", F.log10(F.col("times") / F.col("shorter") / PRIOR + 1).alias("value")))
+        chances = known.select("run", F.when(F.col("kept"), F.col("longer")).otherwise(F.col("shorter")).alias("chance"))
+    tree = values[0]
+    for more in values[1:]:
+        tree = tree.union(more)
+    return tree.groupBy("run").agg(F.sum("value").alias("value"))
+
+
+def context_gains(docs: DataFrame, text_col: str, tree: DataFrame) -> DataFrame:
+    """``gain`` of all texts with the same ``row`` by the contexts of ``tree``."""
+    def read(batches):
+        for batch in batches:
+            for part in pieces(batch, 1, BLOCK_BYTES):
+                runs, text, left = _runs(part.column(1))
+                for length, found in enumerate(runs, 1):
+                    at = np.flatnonzero(left >= length)
+                    yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(text[at])), pa.array(found[at].view(np.int64))], ["row", "run"])
+
+    each = docs.select("row", F.col(text_col).cast("string")).mapInArrow(read, "row long, run long")
+    return each.join(tree, "run").groupBy("row").agg(F.sum("value").alias("gain"))
+
+
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text by models of the texts for which ``learn`` holds; null counts as empty.
 
     One row per input row: ``id``; ``n_tokens``, its words and one end; ``n_known``, those
     that occur in training texts; ``train_tokens``; ``base_score``, the log10 probability
     from single-token counts plus one half; ``score``, the log10 probability of the words and
-    the end by the suffix tree.
+    the end by the suffix tree, each after the words before it.
     """
     chosen = docs.where(learn)
     counts = stored(count_words(chosen, text_col), "word-counts")
@@ -246,11 +329,23 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         F.count("times").alias("seen"),
     )
     end = float(np.log10(ends + 0.5) - scale)
-    return scored.join(rare, "row", "left").select(
+
+    def alone_chances(batches):
+        tree = shared.value[2]
+        for batch in batches:
+            chance = batch.column(2).to_numpy() * of_count + of_spelling * 10 ** tree.word_scores(batch.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(chance * (1 - stop))], ["run", "chance"])
+
+    chances = counts.select("hash", "word", "times").mapInArrow(alone_chances, "run long, chance double")
+    chances = chances.union(docs.sparkSession.createDataFrame([(int(END.astype(np.int64)), float(stop))], "run long, chance double"))
+    words_after = word_tree(stored(count_runs(chosen, text_col), "word-runs"), chances)
+    gains = context_gains(docs.withColumn("row", F.xxhash64(id_col, text)), text_col, words_after)
+    gains = gains.join(scored.groupBy("row").agg(F.count("*").alias("copies")), "row").select("row", (F.col("gain") / F.col("copies")).alias("gain"))
+    return scored.join(rare, "row", "left").join(gains, "row", "left").select(
         "id",
         "n_tokens",
         (F.col("hits") + F.coalesce("seen", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("more", F.lit(0.0)) + end).alias("base_score"),
-        (F.col("score") + F.coalesce("spelt", F.lit(0.0))).alias("score"),
+        (F.col("score") + F.coalesce("spelt", F.lit(0.0)) + F.coalesce("gain", F.lit(0.0))).alias("score"),
     )

@@ -49,3 +49,28 @@ def test_no_training_texts(spark):
     got = language_model.score_texts(docs, F.lit(False)).orderBy("id").collect()
     assert [(r.n_tokens, r.n_known, r.train_tokens) for r in got] == [(3, 0, 0), (1, 0, 0)]
     assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_score_depends_on_the_order_of_words(spark):
+    """After training on a phrase, it scores above its own words in another order, and chances still sum to one."""
+    words_seen = ["red", "green", "blue", "grey"]
+    train = [(i, "red green blue grey") for i in range(20)] + [(20 + i, "grey red") for i in range(5)]
+    asked = ["red green blue grey", "blue red grey green", "red green", "red green red", "red green blue", "red green green", "red green grey"]
+    docs = spark.createDataFrame(train + [(100 + i, t) for i, t in enumerate(asked)] + [(100, asked[0])], "doc_id long, text string")
+    rows = language_model.score_texts(docs, F.col("doc_id") < 100).where("id >= 100").collect()
+    score = {asked[r.id - 100]: r.score for r in rows}
+    assert len({round(r.score, 9) for r in rows if r.id == 100}) == 1
+    assert score["red green blue grey"] > score["blue red grey green"] + 2
+    assert sum(10 ** score[f"red green {w}"] for w in words_seen) + 10 ** score["red green"] <= 1
+
+
+def test_contexts_grow_with_the_texts(spark):
+    """A phrase's contexts are kept for its own counts, however much other text there is."""
+    def kept(others):
+        texts = [("one two three four",)] * 8 + [(f"a{i} b{i} c{i} d{i}",) for i in range(others) for _ in range(8)]
+        runs = language_model.count_runs(spark.createDataFrame(texts, "text string"), "text")
+        chances = runs.select(F.explode(F.array("context", "suffix")).alias("run")).distinct().withColumn("chance", F.lit(0.001))
+        return language_model.word_tree(runs, chances).count()
+
+    few, many = kept(10), kept(1000)
+    assert many > 50 * few
