@@ -6,11 +6,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import decontamination, language_model, ngram_join, quality_model, repeated_passages, secret_scan
-from reviewlens.llm import sharding, source_mixing, token_counts, vector_search
+from reviewlens.llm import centroid_clustering, decontamination, fill_in_middle, graph_search, language_model, ngram_join, quality_model
+from reviewlens.llm import repeated_passages, secret_scan, sharding, source_mixing, token_counts, vector_search
 
 #: Documents score below this chance of being good are rejected.
 GOOD_FROM = 0.3
@@ -101,3 +103,36 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of each document by models learned from four folds of five."""
     scored = language_model.score_texts(table(spark, data_dir, "documents"), fold("doc_id") != 1)
     return scored.select(F.col("id").alias("doc_id"), (fold("id") == 1).alias("held_out"), *scored.columns[1:])
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each vector among eight, its squared distance, and how compact the clusters are."""
+    found = centroid_clustering.cluster(table(spark, data_dir, "embeddings"))
+    held = {r.cluster: r.n for r in found.rows.groupBy("cluster").agg(F.sum("distance").alias("n")).collect()}
+    digest = lambda centroid: hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest()
+    about = [(j, held.get(j, 0), sum(held.values()), digest(c)) for j, c in enumerate(found.centroids.tolist())]
+    named = spark.createDataFrame(about, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.rows.join(F.broadcast(named), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form and cuts of each document rearranged for filling in its middle, with digests of the output and of the text got back."""
+    found = fill_in_middle.rearrange(table(spark, data_dir, "documents"))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n",
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the 20 vectors with the largest inner product for every twentieth vector, by graph search."""
+    found = graph_search.nearest(table(spark, data_dir, "embeddings"), F.col("id") % 20 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
