@@ -13,7 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import components, stored
@@ -23,7 +24,7 @@ from reviewlens.operators.util import bounded_broadcast, materialize
 SHINGLE = 5
 #: Sets below this size are joined on their smallest hashes, which needs no more keys and is exact.
 SMALL_SET = 32
-#: Lanes that a sketch keeps.  Larger bands have more lanes; a linked pair at the very threshold
+#: Lanes that a sketch keeps by default.  Larger bands have more lanes; a linked pair at the very threshold
 #: then agrees in none of the kept ones with a chance below 1e-8.
 LANES = 40
 #: Sets of 128 shingles or more have at least ``LANES`` lanes; linked ones agree in fewer than
@@ -32,6 +33,8 @@ LARGE_NODE = int(6 * 7) << 56
 AGREEING = 3
 #: Pairs and ids are sent to all executors up to this many rows of 16 bytes, and shuffled beyond.
 BROADCAST_ROWS = 1_000_000
+#: Shingles that are ordered by how many sets hold them, at most.
+FREQUENT = 250_000
 #: Groups of up to this many documents that share a lane are compared member by member.
 GROUP = 50
 
@@ -57,8 +60,8 @@ def _nodes(sets: list[np.ndarray]) -> pa.Array:
     return pa.array((classes << np.uint64(56) | digests >> np.uint64(8)).view(np.int64))
 
 
-def _lanes(found: np.ndarray, percent: int) -> np.ndarray:
-    """Join keys of one set: a key for each band that it may meet a partner in, and lane."""
+def _lanes(found: np.ndarray, percent: int, most: int | None) -> np.ndarray:
+    """Join keys of one set: a key for each band that it may meet a partner in, and lane, ``most`` of a band."""
     size = len(found)
     if size == 0:
         return found
@@ -73,7 +76,7 @@ def _lanes(found: np.ndarray, percent: int) -> np.ndarray:
             continue
         lanes = 2 * top * (100 - percent) // (100 + percent) + 1
         width = np.uint64((1 << 64) // lanes)
-        kept = found[: np.searchsorted(found, width * np.uint64(min(lanes, LANES)))] if lanes > LANES else found
+        kept = found[: np.searchsorted(found, width * np.uint64(most))] if most and lanes > most else found
         if len(kept):
             lane = kept // width
             at = np.flatnonzero(np.diff(lane, prepend=lane[0] + np.uint64(1)))
@@ -81,7 +84,7 @@ def _lanes(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def profiles(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
+def profiles(docs: DataFrame, id_col: str, text_col: str, percent: int, most: int | None) -> DataFrame:
     """``id``, set size ``n_shingles``, the set's name ``node`` and sketch ``lanes`` of each document."""
     def read(batches):
         for batch in batches:
@@ -92,7 +95,7 @@ def profiles(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataF
                         part.column(0),
                         pa.array([len(s) for s in sets], pa.int64()),
                         _nodes(sets),
-                        long_lists([_lanes(s, percent) for s in sets]),
+                        long_lists([_lanes(s, percent, most) for s in sets]),
                     ],
                     ["id", "n_shingles", "node", "lanes"],
                 )
@@ -102,26 +105,26 @@ def profiles(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataF
     )
 
 
-def _shingles(docs: DataFrame, text_col: str, percent: int) -> DataFrame:
+def _shingles(docs: DataFrame, text_col: str, percent: int, most: int | None) -> DataFrame:
     """``node``, ``lanes``, the sketch cut to 16 bits a lane, and sorted distinct ``shingles`` of each text."""
     def read(batches):
         for batch in batches:
             for part in pieces(batch, 0):
                 sets = list(_sets(part, 0))
-                lanes = long_lists([_lanes(s, percent) >> np.uint64(48) for s in sets])
+                lanes = long_lists([_lanes(s, percent, most) >> np.uint64(48) for s in sets])
                 lanes = pa.ListArray.from_arrays(lanes.offsets, pa.array(lanes.values.to_numpy().astype(np.int16)))
                 yield pa.RecordBatch.from_arrays([_nodes(sets), lanes, long_lists(sets)], ["node", "lanes", "shingles"])
 
     return docs.select(F.col(text_col).cast("string")).mapInArrow(read, "node long, lanes array<short>, shingles array<long>")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int, agreeing: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are alike enough: first by their sketches, then exactly."""
     side = lambda name, column: sets.select(F.col("node").alias(name), F.col(column).alias(f"of_{name}"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     large = F.least("a", "b") >= LARGE_NODE
     close = pairs.join(side("a", "lanes"), "a").join(side("b", "lanes"), "b")
-    close = close.where(shared >= F.when(large, AGREEING).otherwise(1)).select("a", "b").distinct()
+    close = close.where(shared >= F.when(large, agreeing).otherwise(1)).select("a", "b").distinct()
     close = bounded_broadcast(materialize(close), BROADCAST_ROWS)
     both = side("b", "shingles").join(close, "b")
     both = both.join(side("a", "shingles").join(bounded_broadcast(close.select("a").distinct(), BROADCAST_ROWS), "a"), "a")
@@ -166,20 +169,38 @@ def _between(members: DataFrame, percent: int | None = None) -> DataFrame:
 
 
 def _rarest(sets: DataFrame, percent: int) -> DataFrame:
-    """``key``, ``node``, ``n``, ``left``: of each set the rarest shingles, so many that alike sets share one."""
-    rows = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
-    held = rows.groupBy("key").agg(F.count("*").alias("held"))
-    place = F.row_number().over(Window.partitionBy("node").orderBy("held", "key"))
-    return (
-        rows.join(held, "key")
-        .withColumn("place", place)
-        .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
-        .where("held > 1")
-        .select("key", "node", "n", (F.col("n") - F.col("place") + 1).alias("left"))
-    )
+    """``key``, ``node``, ``n``, ``left``: of each set the rarest shingles, so many that alike sets share one.
 
+    The sets' order of shingles is the same everywhere: first, by hash, all but the most frequent
+    ones, then those by their number of sets.  Sets are cut to their first shingles before they
+    are spread over rows.  Only the most frequent shingles are sent to the executors: those in
+    more than ``often`` sets, of which there can't be more than ``FREQUENT``.
+    """
+    total = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    often = max(GROUP, total // FREQUENT)
+    held = sets.select(F.explode("shingles").alias("key")).groupBy("key").agg(F.count("*").alias("held"))
+    frequent = held.where(F.col("held") > often).toArrow().sort_by("key")
+    shared = sets.sparkSession.sparkContext.broadcast([c.to_numpy() for c in frequent.columns])
 
-def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
+    def read(batches):
+        known, counts = shared.value
+        for batch in batches:
+            cut = []
+            for row in batch.column(1):
+                keys = row.values.to_numpy()
+                at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
+                weight = np.where(known[at] == keys, counts[at], 0) if len(known) else np.zeros(len(keys))
+                first = len(keys) + -len(keys) * percent // 100 + 1
+                cut.append(keys[np.lexsort((keys, weight))[:first]])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pc.list_value_length(batch.column(1)), long_lists(cut)], ["node", "n", "keys"])
+
+    cut = sets.select("node", "shingles").mapInArrow(read, "node long, n int, keys array<long>")
+    return cut.select("node", "n", F.posexplode("keys").alias("place", "key")).select("key", "node", "n", (F.col("n") - F.col("place")).alias("left"))
+
+
+def link_similar(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75, lanes: int | None = LANES
+) -> DataFrame:
     """Group documents whose sets of word 5-grams overlap by ``percent`` of their union.
 
     Returns ``id``, ``n_shingles`` and ``component_id``, one row per input row: the smallest
@@ -187,31 +208,38 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     as one shingle; null, empty and blank texts have none and are linked with nothing.
     Rows with equal sets are compared once for all.  Rows without an id have no component.
 
+    ``lanes`` limits the lanes that a large set's sketch keeps.  With ``None`` it keeps all, and
+    every link is found for certain; this costs a key for every three or four shingles.
+
     Candidates are compared in steps, so that no group is expanded into all its pairs: each
     member with the group's hub; then, in groups still in several components,
     members of different ones.  Groups above ``GROUP`` members that are still open share a
     widespread passage or are a family of near copies; all their members are joined anew on
     their rarest shingles, of which alike sets share at least one.
     """
-    found = stored(profiles(docs, id_col, text_col, percent), "set-profiles")
+    found = stored(profiles(docs, id_col, text_col, percent, lanes), "set-profiles")
     firsts = found.where("n_shingles > 0 and id is not null").groupBy("node").agg(F.min("id").alias("id"))
     keys = found.join(firsts, ["node", "id"], "left_semi").select("node", F.explode("lanes").alias("key"))
     members = stored(_grouped(keys), "lane-groups")
     wanted = firsts.join(members.select("node").distinct(), "node", "left_semi").select(F.col("id").alias(id_col))
     chosen = docs.join(bounded_broadcast(materialize(wanted), BROADCAST_ROWS), id_col, "left_semi")
-    sets = stored(_shingles(chosen, text_col, percent), "shingle-sets")
+    sets = stored(_shingles(chosen, text_col, percent, lanes), "shingle-sets")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return _linked(pairs, sets, percent, AGREEING if lanes else 1)
 
     def hubs(rows: DataFrame) -> DataFrame:
         return rows.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
 
-    links = materialize(_linked(hubs(members), sets, percent))
+    links = materialize(linked(hubs(members)))
     still = materialize(_across(members, links))
-    links = materialize(links.union(_linked(_between(still.where(F.col("size") <= GROUP)), sets, percent)))
+    links = materialize(links.union(linked(_between(still.where(F.col("size") <= GROUP)))))
     crowded = materialize(_across(still.where(F.col("size") > GROUP), links).select("node").distinct())
     if not crowded.isEmpty():
-        rare = materialize(_grouped(_rarest(sets.join(crowded, "node", "left_semi").dropDuplicates(["node"]), percent)))
-        links = materialize(links.union(_linked(hubs(rare), sets, percent)))
-        links = links.union(_linked(_between(_across(rare, links), percent), sets, percent))
+        open_sets = stored(sets.select("node", "shingles").join(crowded, "node", "left_semi").dropDuplicates(["node"]), "open-sets")
+        rare = materialize(_grouped(_rarest(open_sets, percent)))
+        links = materialize(links.union(linked(hubs(rare))))
+        links = links.union(linked(_between(_across(rare, links), percent)))
 
     rooted = firsts.join(components(links), "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("id").alias("component_id"))

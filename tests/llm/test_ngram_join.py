@@ -4,7 +4,9 @@ import random
 import re
 from itertools import combinations
 
-from reviewlens.llm.ngram_join import link_similar
+import pytest
+
+from reviewlens.llm.ngram_join import LANES, link_similar
 
 
 def brute_force(rows, percent=75):
@@ -27,7 +29,8 @@ def brute_force(rows, percent=75):
     return {key: (len(sets[key]), find(key)) for key in sets}
 
 
-def test_matches_brute_force_on_edited_copies_and_shared_passages(spark):
+@pytest.mark.parametrize("lanes", [LANES, None])
+def test_matches_brute_force_on_edited_copies_and_shared_passages(spark, lanes):
     rng = random.Random(5)
     vocabulary = [f"w{i}" for i in range(3000)]
     shared = rng.choices(vocabulary, k=90)
@@ -43,8 +46,22 @@ def test_matches_brute_force_on_edited_copies_and_shared_passages(spark):
         for _ in range(70):
             rows.append((len(rows), " ".join(shared + rng.choices(vocabulary, k=extra))))
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-    got = {r.id: (r.n_shingles, r.component_id) for r in link_similar(docs).collect()}
+    got = {r.id: (r.n_shingles, r.component_id) for r in link_similar(docs, lanes=lanes).collect()}
+    assert got == brute_force(rows)
+
+
+def test_all_lanes_find_every_pair_at_the_very_threshold(spark):
+    """Pairs of large sets that share exactly three quarters of their union, and pairs just below."""
+    rows = []
+    for size in (140, 280, 700, 1400):
+        for below in (0, 1):
+            words = [f"w{size}x{below}x{i}" for i in range(size + 4)]
+            other = words[: size * 6 // 7 + 4 - below] + [f"v{size}x{below}x{i}" for i in range(size // 7 + below)]
+            rows += [(len(rows), " ".join(words)), (len(rows) + 1, " ".join(other))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.id: (r.n_shingles, r.component_id) for r in link_similar(docs, lanes=None).collect()}
     assert got == brute_force(rows)
+    assert sum(root != key for key, (_, root) in got.items()) == 4
 
 
 def test_empty_table_and_repeated_rows(spark):
