@@ -32,23 +32,19 @@ def components(edges: DataFrame) -> DataFrame:
         up = onto.where("u != low").select(F.col("u").alias("a"), F.col("low").alias("b"))
         return up.union(lowest.select(F.col("v").alias("a"), F.col("low").alias("b"))).where("a != b").distinct()
 
-    def marks(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first())
+    def are_stars(edges: DataFrame) -> bool:
+        ends = edges.select("a").union(edges.select("b").distinct())
+        return ends.groupBy("a").count().where("count > 1").isEmpty()
 
     edges = materialize(
         edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
     )
-    seen = marks(edges)
-    while True:
+    while not are_stars(edges):
         both = edges.select(F.col("a").alias("v"), F.col("b").alias("u")).union(
             edges.select(F.col("b").alias("v"), F.col("a").alias("u"))
         )
         stars = hung(both, larger=True)
         edges = materialize(hung(stars.select(F.col("a").alias("v"), F.col("b").alias("u")), larger=False))
-        now = marks(edges)
-        if now == seen:
-            break
-        seen = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         edges.select(F.col("b"), F.col("b")).distinct()
     )

@@ -35,8 +35,6 @@ AGREEING = 3
 BROADCAST_ROWS = 1_000_000
 #: Shingles that are ordered by how many sets hold them, at most.
 FREQUENT = 250_000
-#: Groups of up to this many documents that share a lane are compared member by member.
-GROUP = 50
 
 
 def _sets(batch: pa.RecordBatch, text: int) -> Iterator[np.ndarray]:
@@ -145,27 +143,16 @@ def _grouped(members: DataFrame) -> DataFrame:
     return rows.join(hubs, "key")
 
 
-def _across(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of the groups that ``links`` leave in several components, with their component."""
-    rooted = members.join(components(links).withColumnRenamed("root", "known"), "node", "left")
-    rooted = rooted.withColumn("root", F.coalesce("known", "node")).drop("known", "hub")
-    open_keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    return rooted.join(open_keys.select("key"), "key", "left_semi")
-
-
-def _between(members: DataFrame, percent: int | None = None) -> DataFrame:
-    """Pairs of nodes that share a key and are in different components.
+def _open(members: DataFrame, links: DataFrame, agreeing: int) -> DataFrame:
+    """``node`` and ``root``, its component by ``links``, of nodes that may have links to other components.
 
-    With ``percent``, keys are shingles in an order common to all sets, and ``left`` says how
-    many of a node's shingles come from this one on.  If it is the first that two alike sets
-    share, all their common ones do; pairs for which that is too few are left out.
+    Such a node shares lanes with members of another component, a large one ``agreeing`` of them.
     """
-    other = members.select("key", *[F.col(c).alias(f"{c}_b") for c in members.columns if c != "key"])
-    apart = (F.col("node") < F.col("node_b")) & (F.col("root") != F.col("root_b"))
-    if percent:
-        apart &= F.least("left", "left_b") * (100 + percent) >= (F.col("n") + F.col("n_b")) * percent
-    pairs = members.join(other, (members["key"] == other["key"]) & apart)
-    return pairs.select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
+    rooted = members.join(components(links).withColumnRenamed("root", "known"), "node", "left")
+    rooted = rooted.select("key", "node", F.coalesce("known", "node").alias("root"))
+    mixed_keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    shared = rooted.join(mixed_keys, "key", "left_semi").groupBy("node", "root").agg(F.count("*").alias("lanes"))
+    return shared.where((F.col("lanes") >= agreeing) | (F.col("node") < LARGE_NODE)).select("node", "root")
 
 
 def _rarest(sets: DataFrame, percent: int) -> DataFrame:
@@ -177,7 +164,7 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
     more than ``often`` sets, of which there can't be more than ``FREQUENT``.
     """
     total = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    often = max(GROUP, total // FREQUENT)
+    often = total // FREQUENT + 1
     held = sets.select(F.explode("shingles").alias("key")).groupBy("key").agg(F.count("*").alias("held"))
     frequent = held.where(F.col("held") > often).toArrow().sort_by("key")
     shared = sets.sparkSession.sparkContext.broadcast([c.to_numpy() for c in frequent.columns])
@@ -198,6 +185,24 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
     return cut.select("node", "n", F.posexplode("keys").alias("place", "key")).select("key", "node", "n", (F.col("n") - F.col("place")).alias("left"))
 
 
+def _between(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes in different components that share a key and can be alike enough.
+
+    Keys are shingles in an order common to all sets, and ``left`` says how many of a node's
+    shingles come from this one on.  If it is the first that two alike sets share, all their
+    common ones do; pairs for which that is too few are left out, and so are, beforehand,
+    rows for which it is too few with the key's smallest set.
+    """
+    enough = lambda left, sizes: left * (100 + percent) >= sizes * percent
+    keys = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("n").alias("least"))
+    rows = members.join(keys.where("low != high").select("key", "least"), "key")
+    rows = materialize(rows.where(enough(F.col("left"), F.col("n") + F.col("least"))).drop("least"))
+    other = rows.select("key", *[F.col(c).alias(f"{c}_b") for c in rows.columns if c != "key"])
+    apart = (F.col("node") < F.col("node_b")) & (F.col("root") != F.col("root_b"))
+    pairs = rows.join(other, (rows["key"] == other["key"]) & apart & enough(F.least("left", "left_b"), F.col("n") + F.col("n_b")))
+    return pairs.select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
 def link_similar(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75, lanes: int | None = LANES
 ) -> DataFrame:
@@ -211,12 +216,12 @@ def link_similar(
     ``lanes`` limits the lanes that a large set's sketch keeps.  With ``None`` it keeps all, and
     every link is found for certain; this costs a key for every three or four shingles.
 
-    Candidates are compared in steps, so that no group is expanded into all its pairs: each
-    member with the group's hub; then, in groups still in several components,
-    members of different ones.  Groups above ``GROUP`` members that are still open share a
-    widespread passage or are a family of near copies; all their members are joined anew on
-    their rarest shingles, of which alike sets share at least one.
+    Candidates are compared in two steps, so that no group is expanded into all its pairs: each
+    member with the group's hub; then, members of different components, which share a
+    widespread passage or are distant copies.  These are joined on their rarest shingles, of
+    which alike sets share at least one.
     """
+    agreeing = AGREEING if lanes else 1
     found = stored(profiles(docs, id_col, text_col, percent, lanes), "set-profiles")
     firsts = found.where("n_shingles > 0 and id is not null").groupBy("node").agg(F.min("id").alias("id"))
     keys = found.join(firsts, ["node", "id"], "left_semi").select("node", F.explode("lanes").alias("key"))
@@ -225,21 +230,12 @@ def link_similar(
     chosen = docs.join(bounded_broadcast(materialize(wanted), BROADCAST_ROWS), id_col, "left_semi")
     sets = stored(_shingles(chosen, text_col, percent, lanes), "shingle-sets")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        return _linked(pairs, sets, percent, AGREEING if lanes else 1)
-
-    def hubs(rows: DataFrame) -> DataFrame:
-        return rows.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-
-    links = materialize(linked(hubs(members)))
-    still = materialize(_across(members, links))
-    links = materialize(links.union(linked(_between(still.where(F.col("size") <= GROUP)))))
-    crowded = materialize(_across(still.where(F.col("size") > GROUP), links).select("node").distinct())
-    if not crowded.isEmpty():
-        open_sets = stored(sets.select("node", "shingles").join(crowded, "node", "left_semi").dropDuplicates(["node"]), "open-sets")
-        rare = materialize(_grouped(_rarest(open_sets, percent)))
-        links = materialize(links.union(linked(hubs(rare))))
-        links = links.union(linked(_between(_across(rare, links), percent)))
+    hubs = members.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    links = materialize(_linked(hubs, sets, percent, agreeing))
+    still = materialize(_open(members, links, agreeing))
+    open_sets = stored(sets.select("node", "shingles").join(still.select("node"), "node", "left_semi").dropDuplicates(["node"]), "open-sets")
+    rarest = _rarest(open_sets, percent).join(still, "node")
+    links = links.union(_linked(_between(rarest, percent), sets, percent, agreeing))
 
     rooted = firsts.join(components(links), "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
