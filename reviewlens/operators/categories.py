@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.labels import UNKNOWN
+from reviewlens.functions.labels import META_CATEGORIES, UNKNOWN
 from reviewlens.functions.text import is_blank
 from reviewlens.operators.util import bounded_broadcast
 
@@ -127,3 +127,27 @@ def keyword_category(
         "mapped_category",
         F.coalesce("keyword_category", "mapped_category", F.lit(UNKNOWN)).alias("final_category"),
     )
+
+
+def label_suggestions(unmapped: DataFrame, keywords: DataFrame, votes: DataFrame) -> DataFrame:
+    """A keyword category and the category most reviews vote for, per unlabelled category string.
+
+    ``votes`` has one row per review that votes: ``categories`` and ``vote``.  Ties go to the
+    category that ``META_CATEGORIES`` lists first.
+    """
+    order = F.array_position(F.array(*[F.lit(c) for c in META_CATEGORIES]), F.col("vote"))
+    counted = votes.groupBy("categories", "vote").agg(F.count(F.lit(1)).alias("n")).withColumn("order", order)
+    best = counted.groupBy("categories").agg(
+        F.sum("n").alias("voters"), F.min(F.struct((-F.col("n")).alias("less"), "order", "vote")).alias("best")
+    )
+    joined = unmapped.join(keywords.select("categories", "keyword_category"), "categories", "left").join(best, "categories", "left")
+    text_category = F.col("best.vote")
+    return joined.select(
+        "categories",
+        "reviews",
+        "keyword_category",
+        F.coalesce("voters", F.lit(0)).alias("voters"),
+        text_category.alias("text_category"),
+        (-F.col("best.less") / F.col("voters")).alias("text_share"),
+        F.coalesce(F.col("keyword_category") == text_category, F.lit(False)).alias("agree"),
+    )

@@ -38,7 +38,7 @@ def filter_by_pattern(
     df: DataFrame, column: str, pattern: str, negate: bool = False, ignore_case: bool = True
 ) -> DataFrame:
     """Keep (or with ``negate`` exclude) rows whose column matches the regex; null never matches."""
-    regex = ("(?i)" if ignore_case else "") + pattern
+    regex = ("(?iu)" if ignore_case else "") + pattern
     hit = F.col(column).rlike(regex)
     cond = F.col(column).isNotNull() & (~hit if negate else hit)
     return df.filter(cond)

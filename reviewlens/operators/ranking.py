@@ -105,3 +105,18 @@ def sample_per_group(df: DataFrame, group: str, n: int, seed: int = 42, id_col:
 def head_rows(df: DataFrame, n: int, order_col: str = "review_id") -> DataFrame:
     """The first ``n`` rows in ``order_col`` order (a global top-n)."""
     return df.orderBy(F.col(order_col).asc()).limit(n)
+
+
+def preceding_sum(rows: DataFrame, key: str, order_col: str, value: Column, span: int, out: str) -> DataFrame:
+    """Adds ``out``: the sum of ``value`` over the key's rows with a smaller ``order_col``.
+
+    Totals are first taken per range of ``span`` values of ``order_col`` and added up over
+    the ranges; within a range the rows are added up in order.  So no task holds all rows of
+    a key.  A key's ``order_col`` values are distinct numbers.
+    """
+    ranged = rows.withColumn("_value", value).withColumn("_range", F.floor(F.col(order_col) / span))
+    totals = ranged.groupBy(key, "_range").agg(F.sum("_value").alias("_total"))
+    earlier = F.sum("_total").over(Window.partitionBy(key).orderBy("_range")) - F.col("_total")
+    within = F.sum("_value").over(Window.partitionBy(key, "_range").orderBy(order_col)) - F.col("_value")
+    joined = ranged.withColumn("_within", within).join(totals.withColumn("_earlier", earlier), [key, "_range"])
+    return joined.select(*rows.columns, (F.col("_earlier") + F.col("_within")).alias(out))

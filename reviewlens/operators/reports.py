@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.labels import LOW_DATA_CATEGORIES, is_low_data_category, sentiment_description
 from reviewlens.functions.text import HTML_TAG, WS_RUN, clean_text, collapse_ws, is_blank, tokens, unescape_entities
 from reviewlens.functions.urls import best_image_url
-from reviewlens.operators.ranking import descending_rank, first_n_per_key, top_k_per_group
+from reviewlens.operators.ranking import descending_rank, first_n_per_key, preceding_sum, top_k_per_group
 
 # Review ids per partial document when concatenating a product's texts.
 CHUNK_IDS = 1 << 16
@@ -65,6 +65,29 @@ def concat_texts(
     return docs.select(key, "reviews", F.length("document").cast("long").alias("total_chars"), "document")
 
 
+def text_parts(reviews: DataFrame, size: int, key: str = "asin", order_col: str = "review_id", text_col: str = "text") -> DataFrame:
+    """Each key's document of :func:`concat_texts` in ordered parts of about ``size`` characters.
+
+    A text belongs to the block of ``size`` characters in which it starts, so no text is cut
+    and only a part's last text can reach beyond ``size``.  Blocks that hold texts are numbered from 1.
+    """
+    rows = reviews.filter(F.col(key).isNotNull() & F.col(text_col).isNotNull()).select(key, order_col, text_col)
+    placed = preceding_sum(rows, key, order_col, F.length(text_col) + 1, CHUNK_IDS, "_start")
+    texts = F.array_sort(F.collect_list(F.struct(F.col(order_col).alias("o"), F.col(text_col).alias("v"))))
+    parts = placed.groupBy(key, F.floor(F.col("_start") / size).alias("_block")).agg(
+        F.min(order_col).alias("first_review_id"),
+        F.max(order_col).alias("last_review_id"),
+        F.count(F.lit(1)).alias("reviews"),
+        F.array_join(F.transform(texts, lambda x: x["v"]), " ").alias("text"),
+    )
+    blocks = placed.select(key, F.floor(F.col("_start") / size).alias("_block")).distinct()
+    numbers = preceding_sum(blocks, key, "_block", F.lit(1), CHUNK_IDS, "_before")
+    return parts.join(numbers, [key, "_block"]).select(
+        key, (F.col("_before") + 1).cast("int").alias("part"), "first_review_id", "last_review_id", "reviews",
+        F.length("text").cast("long").alias("chars"), "text",
+    )
+
+
 def first_texts(reviews: DataFrame, n: int, key: str = "asin", text_col: str = "text") -> DataFrame:
     """The first ``n`` usable texts per key by review_id: ``key``, ``used`` and ``texts``."""
     firsts = first_n_per_key(usable_texts(reviews, key, text_col), key, n, value_col=text_col)

@@ -3,8 +3,9 @@
 ``product_scores`` is one ``groupBy(asin)`` aggregate: Spark's partial
 aggregation combines each partition's rows before the shuffle, so even a
 product holding a third of all reviews costs one row per partition on the
-wire.  "First review" attributes come from ``min_by`` over ``review_id`` on a
-struct, so every first-row field comes from the same row, nulls included.
+wire.  The aggregate holds numbers only, so it hashes and never sorts the
+reviews; of a product's first review it keeps the id, and a join on that id
+fetches the strings afterwards.
 """
 
 from __future__ import annotations
@@ -34,21 +35,27 @@ PRODUCT_SCORE_COLUMNS = [
 ]
 
 
+def with_first_review(groups: DataFrame, reviews: DataFrame, key: str, *columns) -> DataFrame:
+    """``groups`` with ``first``, a struct of ``columns`` of the review whose id is ``first_id``.
+
+    All fields come from the same review, nulls included.  ``review_id`` is unique.
+    """
+    attributes = reviews.select(key, F.col("review_id").alias("first_id"), F.struct(*columns).alias("first"))
+    return groups.join(attributes, [key, "first_id"]).drop("first_id")
+
+
 def product_aggregates(reviews: DataFrame, category_col: str = "meta_category", prediction_col: str | None = None) -> DataFrame:
-    """Per-product counts and means that every scorer needs (one shuffle by asin)."""
+    """Per-product counts and means that every scorer needs, and name and category of the first review."""
     sent = sentiment_score(prediction_col, "rating")
-    return (
-        reviews.filter(F.col("asin").isNotNull())
-        .groupBy("asin")
-        .agg(
-            F.min_by(F.struct(F.col("name").alias("name"), F.col(category_col).alias("category")), "review_id").alias("first"),
-            F.count(F.lit(1)).alias("n"),
-            F.avg("rating").alias("r"),
-            F.avg(sent).alias("s"),
-            F.avg(F.col("do_recommend").cast("double")).alias("rr"),
-            F.avg(F.coalesce(F.col("num_helpful"), F.lit(0.0))).alias("h"),
-        )
+    groups = reviews.filter(F.col("asin").isNotNull()).groupBy("asin").agg(
+        F.min("review_id").alias("first_id"),
+        F.count(F.lit(1)).alias("n"),
+        F.avg("rating").alias("r"),
+        F.avg(sent).alias("s"),
+        F.avg(F.col("do_recommend").cast("double")).alias("rr"),
+        F.avg(F.coalesce(F.col("num_helpful"), F.lit(0.0))).alias("h"),
     )
+    return with_first_review(groups, reviews, "asin", "name", F.col(category_col).alias("category"))
 
 
 def score_products(

@@ -10,7 +10,7 @@ from reviewlens.functions.urls import best_image_url
 from reviewlens.operators import reports
 from reviewlens.operators.contrast import praise_and_complaints
 from reviewlens.operators.ranking import top_k_per_group, top_products_per_category
-from reviewlens.operators.scoring import product_scores
+from reviewlens.operators.scoring import product_scores, with_first_review
 from reviewlens.operators.sentiment import review_polarity
 from reviewlens.operators.util import bounded_broadcast, fresh_path, materialize
 from reviewlens.plans import common, scoring
@@ -23,6 +23,11 @@ def product_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.concat_texts(common.reviews(spark, data_dir))
 
 
+def product_review_parts(spark: SparkSession, data_dir: str, size: int = 10_000) -> DataFrame:
+    """Every product's whole review text in ordered parts small enough to summarise one by one."""
+    return reports.text_parts(common.reviews(spark, data_dir), size)
+
+
 def first_reviews_per_product(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` non-blank review texts of every product, in load order."""
     return reports.first_texts(common.reviews(spark, data_dir), n)
@@ -31,10 +36,9 @@ def first_reviews_per_product(spark: SparkSession, data_dir: str, n: int = 10) -
 def first_review_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category, image list, rating and asin of each product name's first review."""
     rows = common.reviews_with_meta(spark, data_dir).filter(F.col("name").isNotNull())
-    first = rows.groupBy("name").agg(
-        F.min_by(F.struct("meta_category", "image_urls", "rating", "asin"), "review_id").alias("f")
-    )
-    return first.select("name", "f.meta_category", "f.image_urls", "f.rating", "f.asin")
+    names = rows.groupBy("name").agg(F.min("review_id").alias("first_id"))
+    first = with_first_review(names, rows, "name", "meta_category", "image_urls", "rating", "asin")
+    return first.select("name", "first.*")
 
 
 def selection(spark: SparkSession, data_dir: str, k: int = 3) -> tuple[DataFrame, DataFrame]:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions.labels import polarity_label
+from reviewlens.functions.labels import UNKNOWN, polarity_label
 from reviewlens.operators import quality, semantic as sem
-from reviewlens.operators.categories import attach_meta_category
+from reviewlens.operators.categories import attach_meta_category, keyword_category, label_suggestions, unmapped_categories
+from reviewlens.operators.embedding import embed_texts
 from reviewlens.operators.models import predict_with_confidence as with_confidence, train_vector_classifier
 from reviewlens.operators.ranking import top_k_per_group, top_products_per_category
 from reviewlens.operators.sentiment import review_polarity
-from reviewlens.operators.util import materialize
+from reviewlens.operators.util import bounded_broadcast, materialize
 from reviewlens.plans import common
 from reviewlens.sources.tables import read_table, read_vectors
 
@@ -41,6 +42,34 @@ def semantic_category(spark: SparkSession, data_dir: str, threshold: float = sem
     return _assigned(spark, data_dir, threshold).select("review_id", "best_category", "similarity", "semantic_category")
 
 
+def category_label_suggestions(spark: SparkSession, data_dir: str, threshold: float = sem.DEFAULT_THRESHOLD) -> DataFrame:
+    """A meta category for every unlabelled category string, from keyword rules and from its reviews' vectors."""
+    reviews, lookup = common.reviews(spark, data_dir).select("review_id", "categories", "asin"), common.lookup(spark, data_dir)
+    unmapped = materialize(unmapped_categories(reviews, lookup).select("categories", "reviews"))
+    keywords = keyword_category(unmapped, read_table(spark, data_dir, "keyword_rules"), lookup)
+    rows = reviews.join(bounded_broadcast(unmapped.select("categories")), "categories", "left_semi")
+    found = sem.nearest_prototype(reviews_with_vectors(spark, data_dir, rows), _prototypes(spark, data_dir), "vector", threshold)
+    votes = found.filter(F.col("semantic_category") != UNKNOWN).select("categories", F.col("semantic_category").alias("vote"))
+    return label_suggestions(unmapped, keywords, votes)
+
+
+def review_text_vectors_agreement(spark: SparkSession, data_dir: str, encoder=None) -> DataFrame:
+    """How often the library's own text vectors find the same meta category as the landed vectors.
+
+    Review texts and seed phrases are embedded together, by the native encoder or a given one.
+    """
+    phrases = read_table(spark, data_dir, "seed_phrases")
+    landed = sem.nearest_prototype(read_vectors(spark, data_dir).filter(F.col("vector").isNotNull()), _prototypes(spark, data_dir))
+    landed = landed.select("review_id", F.col("best_category").alias("landed_category"))
+    texts = common.reviews(spark, data_dir).select(
+        F.struct("review_id", F.lit(None).cast("string").alias("meta_category")).alias("of"), "text"
+    ).union(phrases.select(F.struct(F.lit(None).cast("long"), "meta_category"), "phrase"))
+    own = materialize(embed_texts(texts, id_col="of", encoder=encoder).select("of.*", "vector"))
+    prototypes = sem.mean_vector(own.filter(F.col("meta_category").isNotNull()), "meta_category", "vector", "prototype")
+    found = sem.nearest_prototype(own.filter(F.col("review_id").isNotNull()).select("review_id", "vector"), prototypes)
+    return sem.category_agreement(found.select("review_id", F.col("best_category").alias("own_category")).join(landed, "review_id"))
+
+
 def semantic_mapping_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, shares and similarity statistics per semantic category."""
     return sem.mapping_report(_assigned(spark, data_dir))

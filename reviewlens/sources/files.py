@@ -29,17 +29,18 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     writer.parquet(path)
 
 
-NULL_MARK = "\\N"
+# What the CSV reader returns for a quoted empty field, so that it differs from an empty one.
+QUOTED_EMPTY = "\0quoted empty\0"
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Headed CSV folder; fields with separators, quotes or newlines are quoted, nulls are written as ``NULL_MARK``."""
+    """Headed CSV folder; fields with separators, quotes or newlines are quoted, nulls are empty and empty texts ``""``."""
     (
         df.write.mode(mode)
         .option("header", True)
         .option("quoteAll", False)
         .option("escape", '"')
-        .option("nullValue", NULL_MARK)
+        .option("nullValue", "")
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -49,17 +50,19 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a headed CSV folder written by :func:`write_csv` with an explicit schema."""
-    return (
+    rows = (
         spark.read.schema(schema)
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
-        .option("nullValue", NULL_MARK)
-        .option("emptyValue", "")
+        .option("nullValue", "")
+        .option("emptyValue", QUOTED_EMPTY)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    texts = {name: F.when(F.col(name) == QUOTED_EMPTY, "").otherwise(F.col(name)) for name, kind in rows.dtypes if kind == "string"}
+    return rows.withColumns(texts)
 
 
 def read_reviews_csv(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -96,10 +96,12 @@ def test_csv_keeps_empty_and_null_apart(spark):
     from reviewlens.operators.util import fresh_path
     from reviewlens.sources.files import read_csv, write_csv
 
-    rows = [("", 1), (None, 2), ('a "b", c\nd', 3), (" x ", None)]
+    rows = [("", 1), (None, 2), ('a "b", c\nd', 3), (" x ", None), ("\\N", 4)]
     path = fresh_path(spark, "csv-test")
     write_csv(spark.createDataFrame(rows, "name string, n int"), path)
     assert sorted(map(tuple, read_csv(spark, path, "name string, n int").collect()), key=str) == sorted(rows, key=str)
+    lines = [r.value for r in spark.read.text(path).collect()]
+    assert ",2" in lines and '"",1' in lines  # a null is an empty field
 
 
 def test_histogram_bounds_and_sketches_of_empty_strings(spark):
