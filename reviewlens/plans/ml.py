@@ -12,10 +12,11 @@ from reviewlens.operators import evaluate, models
 from reviewlens.operators.categories import category_training_set as training_strings
 from reviewlens.operators.cleaning import dedup_reviews
 from reviewlens.operators.features import letter_runs_sql, tfidf_long
+from reviewlens.operators.model_store import fitted
 from reviewlens.operators.profile import crosstab_with_margins
 from reviewlens.operators.sentiment import lexicon_polarity, review_polarity
 from reviewlens.operators.split import stratified_folds, stratified_split
-from reviewlens.operators.util import fresh_path
+from reviewlens.operators.util import fresh_path, materialize
 from reviewlens.plans import common
 from reviewlens.sources.files import write_parquet
 from reviewlens.sources.tables import read_table
@@ -46,31 +47,34 @@ def sentiment_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pol.select("review_id", F.col("cleaned_text").alias("text"), polarity_label("polarity").alias("weak_label"))
 
 
-def _split_training(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    labelled = stratified_split(sentiment_training_rows(spark, data_dir), "weak_label", fraction, seed)
+def _split(spark: SparkSession, rows: DataFrame, fraction: float = 0.2, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    labelled = stratified_split(rows, "weak_label", fraction, seed)
     path = fresh_path(spark, "sentiment-split")
     write_parquet(labelled, path)
     split = spark.read.parquet(path)
     return split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
 
 
-def train_sentiment_model(spark: SparkSession, data_dir: str, trees: int = 100, model_path: str | None = None):
-    """Train the TF-IDF + random forest sentiment model; save it with its holdout report.
+def train_sentiment_model(spark: SparkSession, data_dir: str, trees: int = 100, store: str | None = None) -> tuple[DataFrame, str]:
+    """The TF-IDF and random forest sentiment model, fitted once for the same training rows.
 
-    Returns ``(holdout predictions, model path)``.  The holdout report
-    (accuracy and per-class precision, recall and F1) is written beside the
-    model under ``report``.
+    Returns ``(holdout predictions, folder)``.  The folder holds the ``model``, the
+    predictions (``holdout``) and their accuracy and per-class metrics (``report``).
     """
-    train, test = _split_training(spark, data_dir)
     stops = read_table(spark, data_dir, "stop_words")
-    model = models.train_text_classifier(train, "text", "weak_label", models.random_forest(trees), stops)
-    path = model_path or fresh_path(spark, "sentiment-model")
-    models.save_model(model, path + "/model")
-    preds = models.predict_labels(model, test, keep=["review_id", "weak_label"])
-    write_parquet(preds, path + "/holdout")
-    holdout = spark.read.parquet(path + "/holdout")
-    write_parquet(evaluate.classification_report(holdout, "weak_label", "predicted_label"), path + "/report")
-    return holdout, path
+
+    def fit(folder: str) -> None:
+        train, test = _split(spark, rows)
+        model = models.train_text_classifier(train, "text", "weak_label", models.random_forest(trees), stops)
+        models.save_model(model, folder + "/model")
+        write_parquet(models.predict_labels(model, test, keep=["review_id", "weak_label"]), folder + "/holdout")
+        holdout = spark.read.parquet(folder + "/holdout")
+        write_parquet(evaluate.classification_report(holdout, "weak_label", "predicted_label"), folder + "/report")
+
+    rows = materialize(sentiment_training_rows(spark, data_dir))
+    words = sorted(r.word for r in stops.select(F.lower("word").alias("word")).distinct().collect())
+    path = fitted("sentiment-forest", rows, {"trees": trees, "stop_words": words}, fit, store)
+    return spark.read.parquet(path + "/holdout"), path
 
 
 def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +92,12 @@ def sentiment_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_model_vs_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of the sentiment model beside each review's star rating.
 
-    ``hybrid_label`` is the prediction after the rating has overruled an opposite one.  Beside
-    the model, folder ``ratings`` gets the accuracy of both labels against the rating's
+    ``hybrid_label`` is the prediction after the rating has overruled an opposite one.  A new
+    folder in the work folder gets the accuracy of both labels against the rating's
     (``agreement``), predictions per rating band (``bands``) and the mismatches (``mismatches``).
     """
-    holdout, path = train_sentiment_model(spark, data_dir)
+    holdout, _ = train_sentiment_model(spark, data_dir)
+    path = fresh_path(spark, "sentiment-vs-ratings")
     ratings = common.reviews(spark, data_dir).select("review_id", "rating").dropDuplicates(["review_id"])
     rated = holdout.join(ratings, "review_id").select(
         "review_id",
@@ -105,19 +110,19 @@ def sentiment_model_vs_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     wrong = lambda label, band: (F.col("predicted_label") == label) & (F.col("rating_band") == band)
     mismatch = F.coalesce(wrong("positive", "low") | wrong("negative", "high"), F.lit(False))
     judged = rated.withColumn("hybrid_label", hybrid_sentiment("predicted_label", "rating_sentiment")).withColumn("mismatch", mismatch)
-    write_parquet(judged, path + "/ratings/reviews")
-    judged = spark.read.parquet(path + "/ratings/reviews")
+    write_parquet(judged, path + "/reviews")
+    judged = spark.read.parquet(path + "/reviews")
     agreement = evaluate.label_agreement(judged, ["predicted_label", "hybrid_label"], ["rating_sentiment"])
-    write_parquet(agreement, path + "/ratings/agreement")
-    write_parquet(crosstab_with_margins(judged, "predicted_label", "rating_band"), path + "/ratings/bands")
+    write_parquet(agreement, path + "/agreement")
+    write_parquet(crosstab_with_margins(judged, "predicted_label", "rating_band"), path + "/bands")
     counts = judged.agg(F.count_if("mismatch").alias("mismatches"), F.avg(F.col("mismatch").cast("int")).alias("share"))
-    write_parquet(counts, path + "/ratings/mismatches")
+    write_parquet(counts, path + "/mismatches")
     return judged
 
 
 def train_logistic_sentiment(spark: SparkSession, data_dir: str, max_iter: int = 200) -> DataFrame:
     """The comparison model: multinomial logistic regression on the same features and holdout."""
-    train, test = _split_training(spark, data_dir)
+    train, test = _split(spark, sentiment_training_rows(spark, data_dir))
     stops = read_table(spark, data_dir, "stop_words")
     n = train.count()
     lr = models.logistic(max_iter, reg_param=1.0 / max(n, 1))
@@ -130,9 +135,8 @@ def reload_saved_model(spark: SparkSession, data_dir: str, trees: int = 100) ->
 
     ``same`` is true where the reloaded model's label equals the in-memory one.
     """
-    train, _ = _split_training(spark, data_dir)
-    stops = read_table(spark, data_dir, "stop_words")
-    model = models.train_text_classifier(train, "text", "weak_label", models.random_forest(trees), stops)
+    _, fitted_path = train_sentiment_model(spark, data_dir, trees)
+    model = models.load_model(fitted_path + "/model")
     path = fresh_path(spark, "reload-model")
     models.save_model(model, path)
     reloaded = models.load_model(path)
