@@ -127,7 +127,7 @@ def fit_tfidf(
     text_col: str,
     stop_words: DataFrame | None,
     features_col: str = "features",
-    max_features: int | None = MAX_FEATURES,
+    max_features: int = MAX_FEATURES,
     ngram_max: int = 2,
     words_sql: str | None = None,
 ) -> PipelineModel:
@@ -147,9 +147,7 @@ def fit_tfidf(
     doc_freq = tokens.select(F.explode(F.array_distinct("_terms")).alias("term")).groupBy("term").agg(
         F.count(F.lit(1)).alias("df")
     )
-    stats = totals.join(doc_freq, "term")
-    if max_features is not None:
-        stats = stats.orderBy(F.col("total").desc(), F.col("term").asc()).limit(max_features)
+    stats = totals.join(doc_freq, "term").orderBy(F.col("total").desc(), F.col("term").asc()).limit(max_features)
     n_docs = train.count()
     rows = sorted(stats.collect(), key=lambda r: (-r["total"], r["term"]))
     vocab = [r["term"] for r in rows]

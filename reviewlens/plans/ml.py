@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from reviewlens.functions.labels import hybrid_sentiment, polarity_label, rating_band, rating_sentiment
 from reviewlens.functions.text import clean_text
-from reviewlens.operators import evaluate, models
+from reviewlens.operators import evaluate, models, naive_bayes
 from reviewlens.operators.categories import category_training_set as training_strings
 from reviewlens.operators.cleaning import dedup_reviews
 from reviewlens.operators.features import letter_runs_sql, tfidf_long
@@ -159,23 +159,19 @@ def predict_sentiment(spark: SparkSession, data_dir: str, model_path: str | None
 
 
 def _category_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_strings(common.reviews(spark, data_dir), common.lookup(spark, data_dir))
+    """Labelled category strings with their weight and the words of the string."""
+    strings = training_strings(common.reviews(spark, data_dir), common.lookup(spark, data_dir))
+    return strings.select("categories", "meta_category", F.col("weight").cast("double"), F.expr(letter_runs_sql("categories")).alias("words"))
 
 
 def train_naive_bayes_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes on TF-IDF of category-string letter runs; a prediction for every string."""
-    train = _category_strings(spark, data_dir).select("categories", "meta_category", F.col("weight").cast("double"))
-    nb = models.naive_bayes(weight_col="weight")
-    model = models.train_text_classifier(
-        train, "categories", "meta_category", nb, None, max_features=None, ngram_max=1, words_sql=letter_runs_sql("categories")
-    )
+    train = materialize(_category_strings(spark, data_dir))
+    model = naive_bayes.fit(train, "words", "meta_category", "weight")
     strings = common.reviews(spark, data_dir).filter(F.col("categories").isNotNull()).select("categories").distinct()
+    found = naive_bayes.predict(model, strings.withColumn("words", F.expr(letter_runs_sql("categories"))), "categories", "words")
     labelled = train.select("categories", F.lit(True).alias("labelled"))
-    preds = models.predict_labels(model, strings, keep=["categories"], predicted_col="predicted_label")
-    out = preds.join(labelled, "categories", "left").select(
-        "categories", F.coalesce("labelled", F.lit(False)).alias("labelled"), F.col("predicted_label").alias("predicted")
-    )
-    return out
+    return found.join(labelled, "categories", "left").select("categories", F.coalesce("labelled", F.lit(False)).alias("labelled"), "predicted")
 
 
 CV_SCHEMA = T.StructType(
@@ -196,23 +192,24 @@ def category_classifier_cv(spark: SparkSession, data_dir: str, folds: int = 5, s
     metric (accuracy, macro precision, recall, F1): the mean over folds and
     twice the population standard deviation.
     """
-    strings = _category_strings(spark, data_dir).select("categories", "meta_category", F.col("weight").cast("double"))
-    assigned = stratified_folds(strings.withColumn("_id", F.xxhash64("categories")), "meta_category", folds, seed, "_id")
-    path = fresh_path(spark, "category-folds")
-    write_parquet(assigned, path)
-    assigned = spark.read.parquet(path)
+    strings = _category_strings(spark, data_dir).withColumn("_id", F.xxhash64("categories"))
+    assigned = materialize(stratified_folds(strings, "meta_category", folds, seed, "_id"))
+    model = naive_bayes.fit(assigned, "words", "meta_category", "weight", folds)
+    judged = materialize(naive_bayes.predict(model, assigned, "categories", "words", folds=True).join(assigned, "categories"))
     fold_metrics = []
-    for name, make in (("naive_bayes", lambda: models.naive_bayes(weight_col="weight")), ("logistic", lambda: models.logistic(1000, 0.0, "weight"))):
-        for k in range(folds):
-            train = assigned.filter(F.col("fold") != k)
-            test = assigned.filter(F.col("fold") == k)
-            model = models.train_text_classifier(
-                train, "categories", "meta_category", make(), None, max_features=None, ngram_max=1,
-                words_sql=letter_runs_sql("categories"),
-            )
-            preds = models.predict_labels(model, test, keep=["meta_category"])
-            report = evaluate.classification_report(preds, "meta_category", "predicted_label")
-            fold_metrics.append(report.withColumn("model", F.lit(name)).withColumn("fold", F.lit(k)))
+
+    def add(name: str, fold: int, predicted: DataFrame, column: str) -> None:
+        report = evaluate.classification_report(predicted, "meta_category", column)
+        fold_metrics.append(report.withColumn("model", F.lit(name)).withColumn("fold", F.lit(fold)))
+
+    for k in range(folds):
+        add("naive_bayes", k, judged.filter(F.col("fold") == k), "predicted")
+        logistic = models.train_text_classifier(
+            assigned.filter(F.col("fold") != k), "categories", "meta_category", models.logistic(1000, 0.0, "weight"), None, ngram_max=1,
+            words_sql=letter_runs_sql("categories"),
+        )
+        held = assigned.filter(F.col("fold") == k)
+        add("logistic", k, models.predict_labels(logistic, held, keep=["meta_category"]), "predicted_label")
     allm = fold_metrics[0]
     for m in fold_metrics[1:]:
         allm = allm.unionByName(m)
