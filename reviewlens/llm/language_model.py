@@ -3,7 +3,7 @@
 The tree's symbols are words and the end of a text; a context is the run of up to ``WORDS``
 words before one, the start of the text included.  It is kept if it occurs often enough and
 its next-word distribution diverges from that of its longest kept suffix.  The tree is a
-table that grows with the training texts and is joined with the runs of words of each text.
+table that grows with the training texts; texts are scored by one block of it at a time.
 
 The empty context's distribution mixes a word's own frequency with the probability of its
 spelling, by the share of tokens that were new words in training.  Spellings have a small
@@ -40,6 +40,8 @@ PRIOR = 4.0
 #: Words above this share of all tokens are counted in memory while scoring; so there are at most 1 / COMMON.
 COMMON = 5e-7
 BLOCK_BYTES = 4 << 20
+#: Runs of the tree that a task holds at a time, of 12 bytes each.
+BLOCK_RUNS = 4_000_000
 BREAK = b" \t\n\v\f\r"
 SPACE = 0x20
 
@@ -244,18 +246,56 @@ def word_tree(runs: DataFrame, chances: DataFrame) -> DataFrame:
     return tree.groupBy("run").agg(F.sum("value").alias("value"))
 
 
+def _lookup(known: np.ndarray, values: np.ndarray):
+    """A function from runs to their ``values``, 0 for runs that aren't ``known``, which are sorted."""
+    shift = np.uint64(64 - 24)
+    seen = np.zeros(1 << 24, bool)
+    seen[known >> shift] = True
+
+    def find(runs: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(runs))
+        maybe = np.flatnonzero(seen[runs >> shift])
+        at = np.minimum(np.searchsorted(known, runs[maybe]), max(len(known) - 1, 0))
+        hits = known[at] == runs[maybe] if len(known) else np.zeros(0, bool)
+        out[maybe[hits]] = values[at[hits]]
+        return out
+
+    return find
+
+
 def context_gains(docs: DataFrame, text_col: str, tree: DataFrame) -> DataFrame:
-    """``gain`` of all texts with the same ``row`` by the contexts of ``tree``."""
-    def read(batches):
-        for batch in batches:
-            for part in pieces(batch, 1, BLOCK_BYTES):
-                runs, text, left = _runs(part.column(1))
-                for length, found in enumerate(runs, 1):
-                    at = np.flatnonzero(left >= length)
-                    yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(text[at])), pa.array(found[at].view(np.int64))], ["row", "run"])
+    """``gain`` of all texts with the same ``row`` by the contexts of ``tree``.
 
-    each = docs.select("row", F.col(text_col).cast("string")).mapInArrow(read, "row long, run long")
-    return each.join(tree, "run").groupBy("row").agg(F.sum("value").alias("gain"))
+    A text has as many runs as words, so the tree goes to the texts and not the other way
+    round: in blocks of about ``BLOCK_RUNS`` runs, each in one pass over the texts.
+    """
+    spark = docs.sparkSession
+    blocks = max(1, -(-tree.count() // BLOCK_RUNS))
+    texts = docs.select("row", F.col(text_col).cast("string"))
+
+    def pass_over(block: int) -> DataFrame:
+        part = tree.where(F.pmod("run", F.lit(blocks)) == block).toArrow()
+        runs = part.column("run").to_numpy().view(np.uint64)
+        order = np.argsort(runs)
+        shared = spark.sparkContext.broadcast((runs[order], part.column("value").to_numpy()[order].astype(np.float32)))
+
+        def read(batches):
+            find = _lookup(*shared.value)
+            for batch in batches:
+                for part in pieces(batch, 1, BLOCK_BYTES):
+                    runs, text, left = _runs(part.column(1))
+                    gain = np.zeros(part.num_rows)
+                    for length, found in enumerate(runs, 1):
+                        at = np.flatnonzero(left >= length)
+                        gain += np.bincount(text[at], find(found[at]), part.num_rows)
+                    yield pa.RecordBatch.from_arrays([part.column(0), pa.array(gain)], ["row", "gain"])
+
+        return texts.mapInArrow(read, "row long, gain double")
+
+    gains = pass_over(0)
+    for block in range(1, blocks):
+        gains = gains.union(pass_over(block))
+    return gains.groupBy("row").agg(F.sum("gain").alias("gain"))
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -338,7 +378,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     chances = counts.select("hash", "word", "times").mapInArrow(alone_chances, "run long, chance double")
     chances = chances.union(docs.sparkSession.createDataFrame([(int(END.astype(np.int64)), float(stop))], "run long, chance double"))
-    words_after = word_tree(stored(count_runs(chosen, text_col), "word-runs"), chances)
+    words_after = stored(word_tree(stored(count_runs(chosen, text_col), "word-runs"), chances), "word-tree")
     gains = context_gains(docs.withColumn("row", F.xxhash64(id_col, text)), text_col, words_after)
     gains = gains.join(scored.groupBy("row").agg(F.count("*").alias("copies")), "row").select("row", (F.col("gain") / F.col("copies")).alias("gain"))
     return scored.join(rare, "row", "left").join(gains, "row", "left").select(

@@ -51,8 +51,10 @@ def test_no_training_texts(spark):
     assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
-def test_score_depends_on_the_order_of_words(spark):
+@pytest.mark.parametrize("runs", [4_000_000, 7])
+def test_score_depends_on_the_order_of_words(spark, monkeypatch, runs):
     """After training on a phrase, it scores above its own words in another order, and chances still sum to one."""
+    monkeypatch.setattr(language_model, "BLOCK_RUNS", runs)
     words_seen = ["red", "green", "blue", "grey"]
     train = [(i, "red green blue grey") for i in range(20)] + [(20 + i, "grey red") for i in range(5)]
     asked = ["red green blue grey", "blue red grey green", "red green", "red green red", "red green blue", "red green green", "red green grey"]
