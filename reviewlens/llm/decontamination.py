@@ -118,7 +118,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", item_c
     """Pairs of documents and items of which the document holds an alike passage.
 
     Returns ``id``, ``item``, ``similarity`` and ``start``, the passage's first word in the
-    document, for the most similar window.  Null and empty texts hold nothing.
+    document, for the most similar window.  Null and empty texts hold nothing.  Items without
+    an id and items of fewer than five words, which any text may hold by chance, aren't searched for.
     """
     def search(index: ItemIndex) -> DataFrame:
         def read(batches):
@@ -142,7 +143,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", item_c
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, item_col: str = "item_id", text_col: str = "text", percent: int = 75) -> DataFrame:
-    """The documents that hold no passage of any item."""
+    """The documents that hold no passage of any item that ``find_leaks`` searches for."""
     def clean(index: ItemIndex):
         def test(texts: pa.Array) -> np.ndarray:
             mask = np.ones(len(texts), bool)

@@ -52,10 +52,13 @@ def propagate(nodes: DataFrame, links: DataFrame, shards: int, room: int, rounds
 def assign_shards(docs: DataFrame, link_col: str, shards: int = 8, rounds: int = 6, id_col: str = "doc_id") -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, the row's gapless number in it, to every row.
 
+    They take the place of columns of these names.
+
     Row counts of shards differ by one at most.  Rows with equal ``link_col`` values are
     linked; a group that is larger than a shard is split.  Rows without an id or a link value
     go wherever there is room.
     """
+    docs = docs.drop("shard", "slot")
     total = docs.count()
     sizes = [total // shards + (s < total % shards) for s in range(shards)]
     links = materialize(star_links(docs, id_col, link_col))

@@ -53,15 +53,20 @@ def poisson(rate: Column, *seed: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), draws), F.lit(0), lambda total, draw: total + one(draw))
 
 
-def mix(docs: DataFrame, rates: DataFrame, seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+def mix(
+    docs: DataFrame, rates: DataFrame, seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+    number: str | None = "copy",
+) -> DataFrame:
     """Repeat each document as often as its source's rate asks for on average, in random order.
 
-    Returns the columns of ``docs`` and ``copy``, from 1.  Documents of a source without a
-    rate are left out; null is a source like any other.  Equal rows draw the same number.
+    Returns the columns of ``docs`` and, named ``number``, the number of the copy, from 1.  It
+    takes the place of a column of that name; with ``None`` there is none.  Documents of a source
+    without a rate are left out; null is a source like any other.  Equal rows draw the same number.
     """
     own = [F.lit(seed), F.col(id_col), F.col(text_col)]
     rate = rates.select(F.col("source").alias("_rated"), F.col("rate").alias("_rate"))
     drawn = docs.join(rate, F.col(source_col).eqNullSafe(F.col("_rated"))).withColumn("_times", poisson(F.col("_rate"), *own))
-    copies = drawn.where("_times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    order = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col(text_col), F.col("copy"))
-    return copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").select(*docs.columns, "copy")
+    copies = drawn.where("_times > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    order = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col(text_col), F.col("_copy"))
+    kept = [name for name in docs.columns if name != number] + ([F.col("_copy").alias(number)] if number else [])
+    return copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").select(*kept)

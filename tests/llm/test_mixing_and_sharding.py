@@ -66,3 +66,13 @@ def test_sharding_of_small_tables(spark):
     docs = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "doc_id long, text string")
     check(assign_shards(docs, "text", shards=8).collect(), 8)
     assert assign_shards(docs.limit(0), "text").count() == 0
+
+
+def test_own_columns_named_like_the_new_ones(spark):
+    docs = spark.createDataFrame([(i, "x", "a", 7, 8, 9) for i in range(40)], "doc_id long, text string, source string, copy int, shard int, slot int")
+    rates = source_rates(docs, F.lit(1))
+    assert mix(docs, rates).columns == ["doc_id", "text", "source", "shard", "slot", "copy"]
+    assert {r.copy for r in mix(docs, rates, number=None).collect()} == {7}
+    dealt = assign_shards(docs, "text")
+    assert dealt.columns == ["doc_id", "text", "source", "copy", "shard", "slot"]
+    assert {r.shard for r in dealt.collect()} == set(range(8))
