@@ -40,7 +40,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out by their source's rate, in random order."""
     rates = source_mixing.source_rates(docs, F.pow("size", F.lit(MIX_POWER)))
-    return source_mixing.mix(docs, rates).select(docs.columns)
+    return source_mixing.mix(docs, rates, number=None)
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
