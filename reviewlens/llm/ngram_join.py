@@ -34,7 +34,7 @@ AGREEING = 3
 #: Pairs and ids are sent to all executors up to this many rows of 16 bytes, and shuffled beyond.
 BROADCAST_ROWS = 1_000_000
 #: Shingles that are ordered by how many sets hold them, at most.
-FREQUENT = 250_000
+FREQUENT = 1_000_000
 
 
 def _sets(batch: pa.RecordBatch, text: int) -> Iterator[np.ndarray]:
@@ -160,12 +160,17 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
 
     The sets' order of shingles is the same everywhere: first, by hash, all but the most frequent
     ones, then those by their number of sets.  Sets are cut to their first shingles before they
-    are spread over rows.  Only the most frequent shingles are sent to the executors: those in
-    more than ``often`` sets, of which there can't be more than ``FREQUENT``.
+    are spread over rows.  Only the most frequent shingles, ``FREQUENT`` at most, are sent to the
+    executors.
     """
-    total = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    often = total // FREQUENT + 1
     held = sets.select(F.explode("shingles").alias("key")).groupBy("key").agg(F.count("*").alias("held"))
+    held = stored(held.where("held > 1"), "shared-shingles")
+    often, listed = 1, 0
+    for count in held.groupBy("held").agg(F.count("*").alias("n")).orderBy(F.desc("held")).collect():
+        listed += count.n
+        if listed > FREQUENT:
+            often = count.held
+            break
     frequent = held.where(F.col("held") > often).toArrow().sort_by("key")
     shared = sets.sparkSession.sparkContext.broadcast([c.to_numpy() for c in frequent.columns])
 
