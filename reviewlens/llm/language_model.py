@@ -1,9 +1,9 @@
 """Score texts with a probabilistic suffix tree and, for comparison, single-word counts.
 
-The tree's symbols are words and the end of a text; a context is the run of up to ``WORDS``
-words before one, the start of the text included.  It is kept if it occurs often enough and
-its next-word distribution diverges from that of its longest kept suffix.  The tree is a
-table that grows with the training texts; texts are scored by one block of it at a time.
+The tree's symbols are words and the end of a text; a context is the run of words before one,
+the start of the text included, as long as the texts support.  It is kept if it occurs often
+enough and its next-word distribution diverges from that of the context one word shorter.  The
+tree is a table that grows with the training texts; texts are scored by one block of it at a time.
 
 The empty context's distribution mixes a word's own frequency with the probability of its
 spelling, by the share of tokens that were new words in training.  Spellings have a small
@@ -21,11 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import stored
-from reviewlens.llm.text_arrays import pieces, run_hashes, text_bytes, words_of
+from reviewlens.llm.text_arrays import BASE, mixed, pieces, text_bytes, words_of
 
 DEPTH = 6
-#: Words that a context of the tree has at most.
-WORDS = 2
 #: Least number of times that a context of words occurs in training, and its least gain in nats over them.
 LEAST = 4
 WORTH = 3.0
@@ -37,11 +35,17 @@ SHARE = 2e-5
 GAIN = 1e-6
 #: Weight of the shorter context's distribution, in counts.
 PRIOR = 4.0
+#: What a next word's count after a context of words loses to words not seen there.
+DISCOUNT = 0.75
+#: Contexts of words to be tried next are marked in a bitmap of 2 ** BITS bits, 16 MB.
+BITS = 27
 #: Words above this share of all tokens are counted in memory while scoring; so there are at most 1 / COMMON.
 COMMON = 5e-7
 BLOCK_BYTES = 4 << 20
 #: Runs of the tree that a task holds at a time, of 12 bytes each.
 BLOCK_RUNS = 4_000_000
+#: Runs that are added up at a time, of 20 bytes each.
+BUCKET_RUNS = 1_000_000
 BREAK = b" \t\n\v\f\r"
 SPACE = 0x20
 
@@ -186,8 +190,8 @@ def grow(contexts: np.ndarray, symbols: np.ndarray, times: np.ndarray) -> Suffix
     return SuffixTree(column, scores.astype(np.float32), follows, states[SPACE])
 
 
-def _runs(column: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Hashes of the runs of 1, 2, ... ``WORDS`` + 1 tokens from each token on, its text, and the tokens left in that."""
+def _runs(column: pa.Array, longest: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Hashes of the runs of 1, 2, ... ``longest`` tokens from each token on, its text, and the tokens left in that."""
     words = words_of(*text_bytes(column))
     sizes = np.diff(words.bounds) + 2
     ends = np.cumsum(sizes)
@@ -195,55 +199,121 @@ def _runs(column: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     tokens[ends - sizes], tokens[ends - 1] = START, END
     tokens[np.arange(len(words.hashes)) + 2 * np.repeat(np.arange(len(sizes)), sizes - 2) + 1] = words.hashes
     left = np.repeat(ends, sizes) - np.arange(len(tokens))
-    return [run_hashes(tokens, n) for n in range(1, WORDS + 2)], np.repeat(np.arange(len(sizes)), sizes), left
+    runs = [tokens]
+    while len(runs) < longest:
+        runs.append(_joined(runs[-1][:-1], runs[-1][1:]))
+    return runs, np.repeat(np.arange(len(sizes)), sizes), left
 
 
-def count_runs(docs: DataFrame, text_col: str) -> DataFrame:
-    """``run`` of ``length`` tokens, its ``context`` without the last one, ``suffix`` without the first, and ``times``."""
+def _joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Hash of the run that is ``context`` without its last token and ``suffix`` without its first."""
+    return mixed(context * BASE + suffix)
+
+
+def _added_up(context: np.ndarray, suffix: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each distinct run with its context, its suffix and the sum of its ``times``."""
+    runs = _joined(context, suffix)
+    order = np.argsort(runs)
+    first = np.flatnonzero(np.concatenate([[True], np.diff(runs[order]) != 0])) if len(runs) else order
+    at = order[first]
+    return runs[at], context[at], suffix[at], np.add.reduceat(times[order], first) if len(runs) else times
+
+
+def count_runs(docs: DataFrame, text_col: str, length: int = 2, buckets: int = 64, worth: np.ndarray | None = None) -> DataFrame:
+    """Runs of ``length`` tokens that occur more than once.
+
+    Returns ``run``, its ``context`` (all but the last token), its ``suffix`` (all but the
+    first) and ``times``.  Most runs of a large corpus occur once.  They are told apart after
+    the shuffle, to which runs go packed, in ``buckets`` by their hash.  If ``worth`` is given,
+    a bitmap as ``context_bits`` makes it, runs whose context isn't in it stay out.
+    """
+    shared = None if worth is None else docs.sparkSession.sparkContext.broadcast(worth)
+
     def read(batches):
         for batch in batches:
             for part in pieces(batch, 0, BLOCK_BYTES):
-                runs, _, left = _runs(part.column(0))
-                for length in range(2, WORDS + 2):
-                    at = np.flatnonzero(left >= length)
-                    found, first, times = np.unique(runs[length - 1][at], return_index=True, return_counts=True)
-                    at = at[first]
-                    columns = [found, runs[length - 2][at], runs[length - 2][at + 1]]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), length, np.int32)), *(pa.array(c.view(np.int64)) for c in columns), pa.array(times)],
-                        ["length", "run", "context", "suffix", "times"],
-                    )
-
-    each = docs.select(F.col(text_col).cast("string")).mapInArrow(read, "length int, run long, context long, suffix long, times long")
-    return each.groupBy("length", "run", "context", "suffix").agg(F.sum("times").alias("times"))
-
-
-def word_tree(runs: DataFrame, chances: DataFrame) -> DataFrame:
-    """The tree as ``run`` and ``value``; a text's log10 gain over ``chances`` is the sum over all its runs.
-
-    ``chances`` has the probability ``chance`` of each ``run`` of one token.  A kept context
-    gives every next word the share ``PRIOR`` / (its count + ``PRIOR``) of its chance by the
-    shorter context; the words seen after it gain on that.  The first part is the value of the
-    context itself, the second that of the context with the word.
+                runs, _, left = _runs(part.column(0), length - 1)
+                at = np.flatnonzero(left >= length)
+                if shared is not None:
+                    at = at[_in_bits(shared.value, runs[-1][at])]
+                found, context, suffix, times = _added_up(runs[-1][at], runs[-1][at + 1], np.ones(len(at), np.int64))
+                bucket = (found % np.uint64(buckets)).astype(np.int32)
+                order = np.lexsort((context, bucket))
+                names, first = np.unique(bucket[order], return_index=True)
+                packed = [
+                    pa.array([x.tobytes() for x in np.split(column[order], first[1:])][: len(names)], pa.binary())
+                    for column in (context, suffix, times.astype(np.int32))
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), *packed], ["bucket", "context", "suffix", "times"])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        held = [np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in (("context", np.uint64), ("suffix", np.uint64), ("times", np.int32))]
+        *runs, times = _added_up(held[0], held[1], held[2].astype(np.int64))
+        again = times > 1
+        return pa.table([*(pa.array(x[again].view(np.int64)) for x in runs), pa.array(times[again])], ["run", "context", "suffix", "times"])
+
+    packed = docs.select(F.col(text_col).cast("string")).mapInArrow(read, "bucket int, context binary, suffix binary, times binary")
+    return packed.groupBy("bucket").applyInArrow(add_up, "run long, context long, suffix long, times long")
+
+
+def context_bits(contexts: DataFrame) -> np.ndarray:
+    """A bitmap of 2 ** ``BITS`` bits with one set for each ``context``; its size doesn't depend on their number."""
+    place = F.shiftrightunsigned("context", 64 - BITS)
+    bits = contexts.groupBy(F.shiftright(place, 6).cast("int").alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(%s & 63 as int))" % f"shiftrightunsigned(context, {64 - BITS})")).alias("bits")
+    ).toArrow()
+    out = np.zeros(1 << (BITS - 6), np.uint64)
+    out[bits.column("at").to_numpy()] = bits.column("bits").to_numpy().view(np.uint64)
+    return out
+
+
+def _in_bits(bits: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    place = contexts >> np.uint64(64 - BITS)
+    return (bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def word_tree(docs: DataFrame, text_col: str, totals: DataFrame, chances: DataFrame, buckets: int = 64) -> tuple[DataFrame, int]:
+    """The tree as ``run`` and ``value``, and the tokens of its longest run.
+
+    A text's log10 gain over ``chances`` is the sum of the values of all its runs.
+    ``chances`` has the probability ``chance`` of each ``run`` of one token, ``totals`` how
+    often (``total``) each ``context`` of one token occurs.
+
+    The tree grows by one word at a time, until no context is left to try.  One is tried if it
+    occurs ``LEAST`` times, the context without its first word was kept and that without its
+    last word was tried.  A kept context takes ``DISCOUNT`` off the count of each next word
+    seen more than once and drops the words seen once; what that frees, and ``PRIOR``, goes to
+    all words by their chance after the shorter context.  The context's own value is the log10
+    of that share, the value of the context with a next word is what the word gains on it.
     """
-    values = []
-    for length in range(2, WORDS + 2):
-        own = runs.where(F.col("length") == length)
-        totals = own.groupBy("context").agg(F.sum("times").alias("total")).where(F.col("total") >= LEAST)
-        rows = own.join(chances.select(F.col("run").alias("suffix"), F.col("chance").alias("shorter")), "suffix").join(totals, "context", "left")
-        rows = rows.withColumn("longer", (F.col("times") + PRIOR * F.col("shorter")) / (F.col("total") + PRIOR))
-        rows = stored(rows.select("run", "context", "times", "total", "shorter", "longer"), "word-contexts")
-        gain = F.sum(F.col("times") * F.log(F.col("longer") / F.col("shorter")))
-        kept = rows.where("total is not null").groupBy("context", "total").agg(gain.alias("gain")).where(F.col("gain") >= WORTH)
-        kept = stored(kept.select("context", F.log10(PRIOR / (F.col("total") + PRIOR)).alias("value")), "kept-contexts")
-        values.append(kept.select(F.col("context").alias("run"), "value"))
-        known = rows.join(kept.select("context", F.lit(True).alias("kept")), "context", "left")
-        values.append(known.where("kept").select("run", F.log10(F.col("times") / F.col("shorter") / PRIOR + 1).alias("value")))
-        chances = known.select("run", F.when(F.col("kept"), F.col("longer")).otherwise(F.col("shorter")).alias("chance"))
+    values, length, worth = [], 2, None
+    while True:
+        runs = count_runs(docs, text_col, length, buckets, worth)
+        rows = runs.join(chances.select(F.col("run").alias("suffix"), F.col("chance").alias("shorter")), "suffix")
+        rows = stored(rows.join(totals.where(F.col("total") >= LEAST), "context"), "word-contexts")
+        freed = F.col("total") - F.sum(F.col("times") - DISCOUNT) + PRIOR
+        shares = rows.groupBy("context", "total").agg(freed.alias("freed"), F.sum("times").alias("again"))
+        rows = rows.join(shares.drop("total"), "context")
+        longer = (F.col("times") - DISCOUNT + F.col("freed") * F.col("shorter")) / (F.col("total") + PRIOR)
+        rows = rows.withColumn("longer", longer)
+        once = (F.col("total") - F.col("again")) * F.log(F.col("freed") / (F.col("total") + PRIOR))
+        gain = F.sum(F.col("times") * F.log(F.col("longer") / F.col("shorter"))) + F.first(once)
+        kept = rows.groupBy("context").agg(gain.alias("gain")).where(F.col("gain") >= WORTH).select("context")
+        rows = stored(rows.join(kept.withColumn("kept", F.lit(True)), "context", "left"), "judged-contexts")
+        kept = rows.where("kept")
+        own = F.log10(F.col("freed") / (F.col("total") + PRIOR))
+        values.append(kept.groupBy(F.col("context").alias("run")).agg(F.first(own).alias("value")))
+        values.append(kept.select("run", F.log10((F.col("times") - DISCOUNT) / F.col("freed") / F.col("shorter") + 1).alias("value")))
+        names = kept.select(F.col("context").alias("suffix")).distinct()
+        next_ones = rows.where(F.col("times") >= LEAST).select("suffix", F.col("run").alias("context"), F.col("times").alias("total"))
+        totals = stored(next_ones.join(names, "suffix", "left_semi").select("context", "total"), "next-contexts")
+        if totals.isEmpty():
+            break
+        chances, worth, length = kept.select("run", F.col("longer").alias("chance")), context_bits(totals), length + 1
     tree = values[0]
     for more in values[1:]:
         tree = tree.union(more)
-    return tree.groupBy("run").agg(F.sum("value").alias("value"))
+    return tree.groupBy("run").agg(F.sum("value").alias("value")), length
 
 
 def _lookup(known: np.ndarray, values: np.ndarray):
@@ -263,8 +333,8 @@ def _lookup(known: np.ndarray, values: np.ndarray):
     return find
 
 
-def context_gains(docs: DataFrame, text_col: str, tree: DataFrame) -> DataFrame:
-    """``gain`` of all texts with the same ``row`` by the contexts of ``tree``.
+def context_gains(docs: DataFrame, text_col: str, tree: DataFrame, longest: int) -> DataFrame:
+    """``gain`` of all texts with the same ``row`` by the contexts of ``tree``, whose runs have up to ``longest`` tokens.
 
     A text has as many runs as words, so the tree goes to the texts and not the other way
     round: in blocks of about ``BLOCK_RUNS`` runs, each in one pass over the texts.
@@ -283,7 +353,7 @@ def context_gains(docs: DataFrame, text_col: str, tree: DataFrame) -> DataFrame:
             find = _lookup(*shared.value)
             for batch in batches:
                 for part in pieces(batch, 1, BLOCK_BYTES):
-                    runs, text, left = _runs(part.column(1))
+                    runs, text, left = _runs(part.column(1), longest)
                     gain = np.zeros(part.num_rows)
                     for length, found in enumerate(runs, 1):
                         at = np.flatnonzero(left >= length)
@@ -378,8 +448,10 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     chances = counts.select("hash", "word", "times").mapInArrow(alone_chances, "run long, chance double")
     chances = chances.union(docs.sparkSession.createDataFrame([(int(END.astype(np.int64)), float(stop))], "run long, chance double"))
-    words_after = stored(word_tree(stored(count_runs(chosen, text_col), "word-runs"), chances), "word-tree")
-    gains = context_gains(docs.withColumn("row", F.xxhash64(id_col, text)), text_col, words_after)
+    totals = counts.groupBy(F.col("hash").alias("context")).agg(F.sum("times").alias("total"))
+    totals = totals.union(docs.sparkSession.createDataFrame([(int(START.astype(np.int64)), ends)], "context long, total long"))
+    words_after, longest = word_tree(chosen, text_col, totals, chances, max(64, tokens // BUCKET_RUNS))
+    gains = context_gains(docs.withColumn("row", F.xxhash64(id_col, text)), text_col, stored(words_after, "word-tree"), longest)
     gains = gains.join(scored.groupBy("row").agg(F.count("*").alias("copies")), "row").select("row", (F.col("gain") / F.col("copies")).alias("gain"))
     return scored.join(rare, "row", "left").join(gains, "row", "left").select(
         "id",

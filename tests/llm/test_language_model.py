@@ -70,9 +70,15 @@ def test_contexts_grow_with_the_texts(spark):
     """A phrase's contexts are kept for its own counts, however much other text there is."""
     def kept(others):
         texts = [("one two three four",)] * 8 + [(f"a{i} b{i} c{i} d{i}",) for i in range(others) for _ in range(8)]
-        runs = language_model.count_runs(spark.createDataFrame(texts, "text string"), "text")
-        chances = runs.select(F.explode(F.array("context", "suffix")).alias("run")).distinct().withColumn("chance", F.lit(0.001))
-        return language_model.word_tree(runs, chances).count()
+        docs = spark.createDataFrame(texts, "text string")
+        words = docs.select(F.explode(F.split("text", " ")).alias("word")).groupBy("word").agg(F.sum(F.lit(1)).alias("total"))
+        hashes = language_model.count_words(docs, "text").select("hash", F.col("word").cast("string").alias("word"))
+        known = words.join(hashes, "word")
+        tree, longest = language_model.word_tree(
+            docs, "text", known.select(F.col("hash").alias("context"), "total"), known.select(F.col("hash").alias("run"), F.lit(0.001).alias("chance"))
+        )
+        assert longest >= 2
+        return tree.count()
 
     few, many = kept(10), kept(1000)
     assert many > 50 * few
