@@ -317,17 +317,25 @@ def word_tree(docs: DataFrame, text_col: str, totals: DataFrame, chances: DataFr
 
 
 def _lookup(known: np.ndarray, values: np.ndarray):
-    """A function from runs to their ``values``, 0 for runs that aren't ``known``, which are sorted."""
-    shift = np.uint64(64 - 24)
-    seen = np.zeros(1 << 24, bool)
-    seen[known >> shift] = True
+    """A function from runs to their ``values``, 0 for runs that aren't ``known``, which are sorted.
+
+    The first bits of a run tell where those that share them lie; there is about one of them.
+    """
+    width = max(1, min(24, len(known).bit_length()))
+    shift = np.uint64(64 - width)
+    bounds = np.concatenate([[0], np.cumsum(np.bincount((known >> shift).astype(np.int64), minlength=1 << width))]).astype(np.int32)
 
     def find(runs: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(runs))
-        maybe = np.flatnonzero(seen[runs >> shift])
-        at = np.minimum(np.searchsorted(known, runs[maybe]), max(len(known) - 1, 0))
-        hits = known[at] == runs[maybe] if len(known) else np.zeros(0, bool)
-        out[maybe[hits]] = values[at[hits]]
+        out = np.zeros(len(runs), np.float32)
+        place = (runs >> shift).astype(np.int64)
+        at, end = bounds[place], bounds[place + 1]
+        left = np.flatnonzero(at < end)
+        at, end, runs = at[left], end[left], runs[left]
+        while len(left):
+            hit = known[at] == runs
+            out[left[hit]] = values[at[hit]]
+            more = ~hit & (at + 1 < end)
+            left, at, end, runs = left[more], at[more] + 1, end[more], runs[more]
         return out
 
     return find
