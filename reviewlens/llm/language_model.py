@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import stored
@@ -275,7 +275,8 @@ def _in_bits(bits: np.ndarray, contexts: np.ndarray) -> np.ndarray:
 def word_tree(docs: DataFrame, text_col: str, totals: DataFrame, chances: DataFrame, buckets: int = 64) -> tuple[DataFrame, int]:
     """The tree as ``run`` and ``value``, and the tokens of its longest run.
 
-    A text's log10 gain over ``chances`` is the sum of the values of all its runs.
+    A run that is a context and a continuation of another has two rows, which add up.  A
+    text's log10 gain over ``chances`` is the sum of the values of all its runs.
     ``chances`` has the probability ``chance`` of each ``run`` of one token, ``totals`` how
     often (``total``) each ``context`` of one token occurs.
 
@@ -286,26 +287,26 @@ def word_tree(docs: DataFrame, text_col: str, totals: DataFrame, chances: DataFr
     all words by their chance after the shorter context.  The context's own value is the log10
     of that share, the value of the context with a next word is what the word gains on it.
     """
-    values, length, worth = [], 2, None
+    values, length, worth, same = [], 2, None, Window.partitionBy("context")
     while True:
         runs = count_runs(docs, text_col, length, buckets, worth)
         rows = runs.join(chances.select(F.col("run").alias("suffix"), F.col("chance").alias("shorter")), "suffix")
-        rows = stored(rows.join(totals.where(F.col("total") >= LEAST), "context"), "word-contexts")
-        freed = F.col("total") - F.sum(F.col("times") - DISCOUNT) + PRIOR
-        shares = rows.groupBy("context", "total").agg(freed.alias("freed"), F.sum("times").alias("again"))
-        rows = rows.join(shares.drop("total"), "context")
-        longer = (F.col("times") - DISCOUNT + F.col("freed") * F.col("shorter")) / (F.col("total") + PRIOR)
-        rows = rows.withColumn("longer", longer)
-        once = (F.col("total") - F.col("again")) * F.log(F.col("freed") / (F.col("total") + PRIOR))
-        gain = F.sum(F.col("times") * F.log(F.col("longer") / F.col("shorter"))) + F.first(once)
-        kept = rows.groupBy("context").agg(gain.alias("gain")).where(F.col("gain") >= WORTH).select("context")
-        rows = stored(rows.join(kept.withColumn("kept", F.lit(True)), "context", "left"), "judged-contexts")
+        rows = rows.join(totals.where(F.col("total") >= LEAST), "context")
+        freed = F.col("total") - F.sum(F.col("times") - DISCOUNT).over(same) + PRIOR
+        rows = rows.withColumns({"freed": freed, "once": F.col("total") - F.sum("times").over(same)})
+        share = F.col("freed") / (F.col("total") + PRIOR)
+        rows = rows.withColumn("longer", (F.col("times") - DISCOUNT) / (F.col("total") + PRIOR) + share * F.col("shorter"))
+        gain = F.sum(F.col("times") * F.log(F.col("longer") / F.col("shorter"))).over(same) + F.col("once") * F.log(share)
+        rows = rows.withColumn("kept", gain >= WORTH).where(F.col("kept") | (F.col("times") >= LEAST))
+        more = F.log10((F.col("times") - DISCOUNT) / F.col("freed") / F.col("shorter") + 1)
+        numbers = [x.cast("float").alias(name) for name, x in (("longer", F.col("longer")), ("own", F.log10(share)), ("more", more))]
+        rows = stored(rows.select("context", "run", "suffix", "times", "kept", *numbers), "word-contexts")
         kept = rows.where("kept")
-        own = F.log10(F.col("freed") / (F.col("total") + PRIOR))
-        values.append(kept.groupBy(F.col("context").alias("run")).agg(F.first(own).alias("value")))
-        values.append(kept.select("run", F.log10((F.col("times") - DISCOUNT) / F.col("freed") / F.col("shorter") + 1).alias("value")))
-        names = kept.select(F.col("context").alias("suffix")).distinct()
+        contexts = kept.groupBy("context").agg(F.first("own").alias("value"))
+        values.append(contexts.select(F.col("context").alias("run"), "value"))
+        values.append(kept.select("run", F.col("more").alias("value")))
         next_ones = rows.where(F.col("times") >= LEAST).select("suffix", F.col("run").alias("context"), F.col("times").alias("total"))
+        names = contexts.select(F.col("context").alias("suffix"))
         totals = stored(next_ones.join(names, "suffix", "left_semi").select("context", "total"), "next-contexts")
         if totals.isEmpty():
             break
@@ -313,7 +314,7 @@ def word_tree(docs: DataFrame, text_col: str, totals: DataFrame, chances: DataFr
     tree = values[0]
     for more in values[1:]:
         tree = tree.union(more)
-    return tree.groupBy("run").agg(F.sum("value").alias("value")), length
+    return tree, length
 
 
 def _lookup(known: np.ndarray, values: np.ndarray):
@@ -354,8 +355,9 @@ def context_gains(docs: DataFrame, text_col: str, tree: DataFrame, longest: int)
     def pass_over(block: int) -> DataFrame:
         part = tree.where(F.pmod("run", F.lit(blocks)) == block).toArrow()
         runs = part.column("run").to_numpy().view(np.uint64)
-        order = np.argsort(runs)
-        shared = spark.sparkContext.broadcast((runs[order], part.column("value").to_numpy()[order].astype(np.float32)))
+        known, at = np.unique(runs, return_inverse=True)
+        values = np.bincount(at, part.column("value").to_numpy(), len(known)).astype(np.float32)
+        shared = spark.sparkContext.broadcast((known, values))
 
         def read(batches):
             find = _lookup(*shared.value)
@@ -459,7 +461,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     totals = counts.groupBy(F.col("hash").alias("context")).agg(F.sum("times").alias("total"))
     totals = totals.union(docs.sparkSession.createDataFrame([(int(START.astype(np.int64)), ends)], "context long, total long"))
     words_after, longest = word_tree(chosen, text_col, totals, chances, max(64, tokens // BUCKET_RUNS))
-    gains = context_gains(docs.withColumn("row", F.xxhash64(id_col, text)), text_col, stored(words_after, "word-tree"), longest)
+    gains = context_gains(docs.withColumn("row", F.xxhash64(id_col, text)), text_col, words_after, longest)
     gains = gains.join(scored.groupBy("row").agg(F.count("*").alias("copies")), "row").select("row", (F.col("gain") / F.col("copies")).alias("gain"))
     return scored.join(rare, "row", "left").join(gains, "row", "left").select(
         "id",
