@@ -13,6 +13,7 @@ each.  All counts come from all training texts, by shuffled aggregation.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -227,15 +228,16 @@ def count_runs(docs: DataFrame, text_col: str, length: int = 2, buckets: int = 6
     the shuffle, to which runs go packed, in ``buckets`` by their hash.  If ``worth`` is given,
     a bitmap as ``context_bits`` makes it, runs whose context isn't in it stay out.
     """
-    shared = None if worth is None else docs.sparkSession.sparkContext.broadcast(worth)
+    shared = None if worth is None else docs.sparkSession.sparkContext.broadcast(zlib.compress(worth, 1))
 
     def read(batches):
+        bits = None if shared is None else np.frombuffer(zlib.decompress(shared.value), np.uint64)
         for batch in batches:
             for part in pieces(batch, 0, BLOCK_BYTES):
                 runs, _, left = _runs(part.column(0), length - 1)
                 at = np.flatnonzero(left >= length)
-                if shared is not None:
-                    at = at[_in_bits(shared.value, runs[-1][at])]
+                if bits is not None:
+                    at = at[_in_bits(bits, runs[-1][at])]
                 found, context, suffix, times = _added_up(runs[-1][at], runs[-1][at + 1], np.ones(len(at), np.int64))
                 bucket = (found % np.uint64(buckets)).astype(np.int32)
                 order = np.lexsort((context, bucket))

@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -82,3 +82,66 @@ def test_contexts_grow_with_the_texts(spark):
 
     few, many = kept(10), kept(1000)
     assert many > 50 * few
+
+
+def plain_gains(train, asked, alone):
+    """log10 gain of each text over single-word chances, by a tree built from plain dictionaries."""
+    least, worth, prior, off = language_model.LEAST, language_model.WORTH, language_model.PRIOR, language_model.DISCOUNT
+    follow = defaultdict(Counter)
+    for text in train:
+        tokens = ("^", *text.split(), "$")
+        for i in range(1, len(tokens)):
+            for start in range(i):
+                follow[tokens[start:i]][tokens[i]] += 1
+    kept, tried = {}, {()}
+
+    def chance(context, word):
+        while context and context not in kept:
+            context = context[1:]
+        if not context:
+            return alone
+        counts, freed, total = kept[context]
+        return (counts.get(word, 0) + freed * chance(context[1:], word)) / (total + prior)
+
+    for context in sorted(follow, key=len):
+        total = sum(follow[context].values())
+        if total < least or context[:-1] not in tried or (len(context) > 1 and context[1:] not in kept):
+            continue
+        tried.add(context)
+        counts = {w: n - off for w, n in follow[context].items() if n > 1}
+        freed = total - sum(counts.values()) + prior
+        gain = 0.0
+        for word, n in follow[context].items():
+            shorter = chance(context[1:], word)
+            gain += n * math.log((counts.get(word, 0) + freed * shorter) / (total + prior) / shorter)
+        if gain >= worth:
+            kept[context] = counts, freed, total
+    gains = []
+    for text in asked:
+        tokens = ("^", *text.split(), "$")
+        gains.append(sum(math.log10(chance(tokens[:i], tokens[i]) / alone) for i in range(1, len(tokens))))
+    return gains, max(map(len, kept))
+
+
+def test_gains_match_a_plain_tree(spark):
+    """Odd texts included: empty, blank, one repeated word and words not seen in training."""
+    rng = np.random.default_rng(5)
+    after = {w: rng.permutation(list("abcdefgh"))[:3] for w in "abcdefgh"}
+    train = ["p q r s t", "u q r s v"] * 30 + ["", "a", "z z z z z z z z"] * 3
+    for _ in range(150):
+        text = [str(rng.choice(list("abcdefgh")))]
+        while len(text) < 12:
+            text.append(str(rng.choice(after[text[-1]])))
+        train.append(" ".join(text))
+    asked = [*train[-20:], "p q r s t", "u q r s t", "u q r s v", "", "never seen", "z z z", "t s r q p"]
+    docs = spark.createDataFrame([(t,) for t in train], "text string")
+    alone, counts = 0.01, language_model.count_words(docs, "text")
+    ends = [int(x.astype(np.int64)) for x in (language_model.START, language_model.END)]
+    totals = counts.selectExpr("hash as context", "times as total").union(spark.createDataFrame([(ends[0], len(train))], "context long, total long"))
+    chances = counts.select(F.col("hash").alias("run")).union(spark.createDataFrame([(ends[1],)], "run long")).withColumn("chance", F.lit(alone))
+    tree, longest = language_model.word_tree(docs, "text", totals, chances)
+    rows = spark.createDataFrame(list(enumerate(asked)), "row long, text string")
+    got = [r.gain for r in language_model.context_gains(rows, "text", tree, longest).orderBy("row").collect()]
+    expected, depth = plain_gains(train, asked, alone)
+    assert depth >= 3
+    assert np.allclose(got, expected, atol=1e-4)
