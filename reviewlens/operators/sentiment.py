@@ -58,7 +58,7 @@ def lexicon_polarity(
     m = m.join(intens, m["_p1"] == intens["term"], "left").drop("term")
     n1 = negs.select(F.col("term").alias("_n1"))
     n2 = negs.select(F.col("term").alias("_n2"))
-    m = m.join(F.broadcast(n1), m["_p1"] == n1["_n1"], "left").join(F.broadcast(n2), m["_p2"] == n2["_n2"], "left")
+    m = m.join(n1, m["_p1"] == n1["_n1"], "left").join(n2, m["_p2"] == n2["_n2"], "left")
     negated = F.col("_n1").isNotNull() | F.col("_n2").isNotNull()
     contrib = (
         F.col("w_pol")
