@@ -1,25 +1,64 @@
 """Lexicon polarity: the weak sentiment signal used to label reviews.
 
-Each review's cleaned tokens are exploded with their position and matched
-against the word lexicon with a size-checked broadcast join, so no review
-text is shuffled.  The previous one and two tokens ride along on each token
-row, which turns the intensifier and negator rules into two more broadcast
-lookups.  Token rows of one review sit in one partition, so the
-``groupBy(review_id)`` is almost entirely combined map-side.
+The lexicon is a word list, so it goes to the texts: each batch of texts is split into words
+and scored where it is, without a row per word and without a shuffle.  Only a lexicon of more
+than ``MAX_BROADCAST_ROWS`` terms is joined to the words instead.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.labels import polarity_label, rating_band, rating_sentiment
 from reviewlens.functions.text import clean_text, tokens
-from reviewlens.operators.util import bounded_broadcast
+from reviewlens.operators.util import MAX_BROADCAST_ROWS, bounded_broadcast
 
 NEGATION_FACTOR = -0.5
 
 
+def text_scorer(lexicon: DataFrame):
+    """A column function from cleaned text to its ``polarity`` and ``matches``; None if the lexicon is too large to hold."""
+    terms = lexicon.filter("term != ''").groupBy("kind", F.lower("term").alias("term"))
+    held = terms.agg(F.first("polarity").alias("polarity"), F.first("multiplier").alias("multiplier")).limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    return F.arrow_udf(_batch_scorer(held), "polarity double, matches int") if held.num_rows <= MAX_BROADCAST_ROWS else None
+
+
+def _batch_scorer(terms: pa.Table):
+    """A function from cleaned texts to their ``polarity`` and ``matches``, by a lexicon held in memory."""
+    def listed(kind: str, column: str) -> tuple[pa.Array, np.ndarray]:
+        rows = terms.filter(pc.equal(terms["kind"], kind)).select(["term", column])
+        return rows["term"].combine_chunks(), rows[column].cast("double").to_numpy()
+
+    words, polarities = listed("word", "polarity")
+    intensifiers, multipliers = listed("intensifier", "multiplier")
+    negators, _ = listed("negator", "multiplier")
+
+    def found(tokens: pa.Array, among: pa.Array) -> np.ndarray:
+        return pc.fill_null(pc.index_in(tokens, value_set=among), -1).to_numpy(zero_copy_only=False)
+
+    def score(texts: pa.Array) -> pa.Array:
+        split = pc.split_pattern(texts, " ")
+        tokens, text = split.flatten(), pc.list_parent_indices(split).to_numpy()
+        polarity = np.append(polarities, np.nan)[found(tokens, words)]
+        factor = np.append(np.nan_to_num(multipliers, nan=1.0), 1.0)[found(tokens, intensifiers)]
+        negates = found(tokens, negators) >= 0
+        at = np.flatnonzero(~np.isnan(polarity))
+        one, two = np.maximum(at - 1, 0), np.maximum(at - 2, 0)
+        has_one, has_two = (at >= 1) & (text[one] == text[at]), (at >= 2) & (text[two] == text[at])
+        negated = has_one & negates[one] | has_two & negates[two]
+        each = polarity[at] * np.where(has_one, factor[one], 1.0) * np.where(negated, NEGATION_FACTOR, 1.0)
+        matches = np.bincount(text[at], minlength=len(texts))
+        mean = np.clip(np.bincount(text[at], each, len(texts)) / np.maximum(matches, 1), -1.0, 1.0)
+        missing = texts.is_null().to_numpy(zero_copy_only=False)
+        return pa.StructArray.from_arrays([pa.array(mean, mask=missing), pa.array(matches.astype(np.int32))], ["polarity", "matches"])
+
+    return score
+
+
 def lexicon_polarity(
     df: DataFrame,
     lexicon: DataFrame,
@@ -35,6 +74,9 @@ def lexicon_polarity(
     text); a lexicon word without a polarity contributes nothing.
     """
     lex = lexicon.select(F.lower("term").alias("term"), "kind", "polarity", "multiplier")
+    score = text_scorer(lexicon)
+    if score is not None:
+        return df.select(*keys, score(F.col(cleaned_col)).alias("_s")).select(*keys, "_s.polarity", "_s.matches")
     words = bounded_broadcast(
         lex.filter(F.col("kind") == "word").groupBy("term").agg(F.first("polarity").alias("w_pol"))
     )
@@ -97,6 +139,10 @@ def rule_labels(polarity_df: DataFrame) -> DataFrame:
 
 def label_reviews(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``reviews`` with the ``polarity_label`` of their text; rows may repeat, ids included."""
+    score = text_scorer(lexicon)
+    if score is not None:
+        scored = reviews.withColumn("_s", score(clean_text("text")))
+        return scored.select(*reviews.columns, polarity_label("_s.polarity").alias("polarity_label"))
     keyed = reviews.withColumn("_text", F.xxhash64("text"))
     found = review_polarity(keyed, lexicon, ["_text"]).select("review_id", "_text", polarity_label("polarity").alias("polarity_label"))
     return keyed.join(found, ["review_id", "_text"], "left").select(*reviews.columns, "polarity_label")
