@@ -6,10 +6,9 @@ with every document scaled to unit length, and the vocabulary keeps the
 
 Two forms are offered over the same definitions:
 
-* :func:`tfidf_long` -- one row per (document, term), entirely in DataFrame
-  operations.  Documents are hash-partitioned by id once, so counting terms
-  per document, weighting and normalising need no further shuffle; only the
-  per-term totals shuffle, after map-side combining.
+* :func:`tfidf_long` -- one row per (document, term).  Batches of texts are split into terms,
+  counted and weighted where they are, without a row per word and without a shuffle of the
+  documents; only each batch's distinct terms are shuffled, to choose the vocabulary.
 * :func:`fit_tfidf` -- a fitted ``PipelineModel`` (tokenise, count over the
   fixed vocabulary, scale by the IDF vector, normalise) for MLlib models.
   Vocabulary and IDF vector are at most ``max_features`` long.
@@ -19,34 +18,21 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlens.functions.text import clean_text_sql
 
 MAX_FEATURES = 10_000
 
 
-def _stop_list(stop_words: DataFrame | None) -> Column:
-    if stop_words is None:
-        return F.array().cast("array<string>")
-    return stop_words.agg(F.collect_set(F.lower("word"))).scalar()
-
-
-def term_array(cleaned: Column, stops: Column, min_len: int = 2, ngram_max: int = 2) -> Column:
-    """Space-split words of at least ``min_len`` characters, words in ``stops`` removed, plus bigrams."""
-    words = F.filter(
-        F.split(F.coalesce(cleaned, F.lit("")), " "),
-        lambda t: (F.length(t) >= min_len) & ~F.array_contains(stops, t),
-    )
-    if ngram_max < 2:
-        return words
-    return F.concat(words, adjacent_pairs(words))
-
-
 def adjacent_pairs(words: Column) -> Column:
     """Each word joined by a space to the next one.
 
@@ -58,20 +44,40 @@ def adjacent_pairs(words: Column) -> Column:
     return F.filter(pairs, lambda x: x.isNotNull())
 
 
-def document_terms(docs: DataFrame, id_col: str, cleaned_col: str, stop_words: DataFrame | None, ngram_max: int = 2) -> DataFrame:
-    """Term counts per document, (id, term, tf), with documents partitioned by id."""
-    # The stop list is a scalar subquery; it becomes a column before the lambdas use it.
-    staged = docs.repartition(id_col).select(id_col, cleaned_col, _stop_list(stop_words).alias("_stops"))
-    terms = staged.select(id_col, F.explode(term_array(F.col(cleaned_col), F.col("_stops"), 2, ngram_max)).alias("term"))
-    return terms.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
+def batch_terms(cleaned: pa.Array, stops: pa.Array, min_len: int = 2) -> tuple[pa.Array, np.ndarray]:
+    """Terms of a batch of cleaned texts, and the text of each.
+
+    Terms are space-split words of at least ``min_len`` characters that aren't in ``stops``,
+    and pairs of words that are then adjacent.
+    """
+    split = pc.split_pattern(pc.fill_null(cleaned, ""), " ")
+    words, text = split.flatten(), pc.list_parent_indices(split).to_numpy()
+    keep = pc.and_(pc.greater_equal(pc.utf8_length(words), min_len), pc.invert(pc.is_in(words, value_set=stops)))
+    words, text = words.filter(keep), text[keep.to_numpy(zero_copy_only=False)]
+    same = text[1:] == text[:-1]
+    pairs = pc.binary_join_element_wise(words[:-1], words[1:], " ").filter(pa.array(same))
+    return pa.concat_arrays([words, pairs]), np.concatenate([text, text[1:][same]])
 
 
-def vocabulary(tf: DataFrame, max_features: int | None = MAX_FEATURES) -> DataFrame:
-    """Top terms by total count (ties by term) with their document frequency."""
-    totals = tf.groupBy("term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))
-    if max_features is not None:
-        totals = totals.orderBy(F.col("total").desc(), F.col("term").asc()).limit(max_features)
-    return totals
+def vocabulary(docs: DataFrame, cleaned_col: str, stops: pa.Array, max_features: int | None = MAX_FEATURES) -> DataFrame:
+    """Terms with their ``total`` count and the number ``df`` of documents that hold them.
+
+    Only the ``max_features`` terms of highest total are kept, ties by term.
+    """
+    def count(batches):
+        for batch in batches:
+            terms, text = batch_terms(batch.column(0), stops)
+            coded = terms.dictionary_encode()
+            codes, size = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
+            once = np.unique(text * size + codes) % max(size, 1)
+            counts = [pa.array(np.bincount(x, minlength=size)) for x in (codes, once)]
+            yield pa.RecordBatch.from_arrays([coded.dictionary, *counts], ["term", "total", "df"])
+
+    each = docs.select(cleaned_col).mapInArrow(count, "term string, total long, df long")
+    totals = each.groupBy("term").agg(F.sum("total").alias("total"), F.sum("df").alias("df"))
+    if max_features is None:
+        return totals
+    return totals.orderBy(F.col("total").desc(), F.col("term").asc()).limit(max_features)
 
 
 def idf_weight(df_col: Column, n_docs: Column) -> Column:
@@ -83,23 +89,35 @@ def tfidf_long(
     stop_words: DataFrame | None,
     id_col: str = "review_id",
     cleaned_col: str = "cleaned",
-    max_features: int | None = MAX_FEATURES,
+    max_features: int = MAX_FEATURES,
     vocab_docs: DataFrame | None = None,
 ) -> DataFrame:
     """Long-form TF-IDF: one row per (document, vocabulary term) with its unit-normalised weight.
 
     The vocabulary, document frequencies and N come from ``vocab_docs``
     (the training rows; all ``docs`` by default) and are applied to ``docs``.
+    ``docs`` has one row per document.  The vocabulary is held in memory.
     """
-    tf = document_terms(docs, id_col, cleaned_col, stop_words)
-    fit_tf = tf if vocab_docs is None else document_terms(vocab_docs, id_col, cleaned_col, stop_words)
-    n_docs = (vocab_docs if vocab_docs is not None else docs).agg(F.count(F.lit(1))).scalar()
-    vocab = vocabulary(fit_tf, max_features).select("term", idf_weight(F.col("df"), n_docs).alias("idf"))
-    if max_features is not None:
-        vocab = F.broadcast(vocab)
-    weighted = tf.join(vocab, "term", "inner").withColumn("w", F.col("tf") * F.col("idf"))
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(id_col)))
-    return weighted.select(id_col, "term", (F.col("w") / norm).alias("weight"))
+    stops = pa.array([] if stop_words is None else [r[0] for r in stop_words.select(F.lower("word")).distinct().collect()], pa.string())
+    fit_docs = docs if vocab_docs is None else vocab_docs
+    chosen = vocabulary(fit_docs, cleaned_col, stops, max_features)
+    held = chosen.select("term", idf_weight(F.col("df"), F.lit(fit_docs.count())).alias("idf")).toArrow()
+    known, idf = held["term"].combine_chunks().cast(pa.string()), held["idf"].to_numpy()
+
+    def weigh(batches):
+        for batch in batches:
+            terms, text = batch_terms(batch.column(1), stops)
+            codes = pc.fill_null(pc.index_in(terms, value_set=known), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+            found = codes >= 0
+            pairs, times = np.unique(text[found] * max(len(known), 1) + codes[found], return_counts=True)
+            at, code = np.divmod(pairs, max(len(known), 1))
+            weights = times * idf[code]
+            norms = np.sqrt(np.bincount(at, weights**2, batch.num_rows))
+            columns = [batch.column(0).take(pa.array(at)), known.take(pa.array(code)), pa.array(weights / norms[at])]
+            yield pa.RecordBatch.from_arrays(columns, [id_col, "term", "weight"])
+
+    schema = T.StructType([docs.schema[id_col], T.StructField("term", T.StringType()), T.StructField("weight", T.DoubleType())])
+    return docs.select(id_col, cleaned_col).mapInArrow(weigh, schema)
 
 
 def _words_sql(text_col: str, stop_words: list[str], min_len: int = 2) -> str:
