@@ -1,7 +1,10 @@
-"""Term weights: their values, and that documents stay where they are."""
+"""Term weights and hashed text vectors: their values, and that documents stay where they are."""
 
 import math
 
+import numpy as np
+
+from reviewlens.operators.embedding import hashed_vectors
 from reviewlens.operators.features import tfidf_long
 
 # Made-up texts for the test.
@@ -30,3 +33,11 @@ def test_term_weights_need_no_shuffle_of_the_documents(spark, capsys):
     assert got.keys() == want.keys() and all(math.isclose(got[k], want[k]) for k in want)
     # Of equally frequent terms the first in order stay.
     assert {r.term for r in tfidf_long(docs, stops, max_features=3).collect()} == {"good", "tablet", "good tablet"}
+
+
+def test_hashed_vectors_need_no_shuffle_of_the_texts(spark, capsys):
+    texts = spark.createDataFrame([(i, t or "") for i, t in DOCS], "key long, text string")
+    found = hashed_vectors(texts, "key", dimensions=16)
+    assert "Exchange" not in _plan(found, capsys)
+    lengths = {r.key: float(np.linalg.norm(r.vector)) for r in found.collect()}
+    assert all(math.isclose(lengths[i], 1, rel_tol=1e-6) for i in (1, 2, 5)) and lengths[3] == 0
