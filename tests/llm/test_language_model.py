@@ -84,6 +84,18 @@ def test_contexts_grow_with_the_texts(spark):
     assert many > 50 * few
 
 
+def test_runs_that_cannot_count_are_not_shuffled(spark):
+    """Only runs with a marked context and a marked suffix are counted."""
+    docs = spark.createDataFrame([("a b c",), ("a b c",), ("d c",), ("d c",)], "text string")
+    words = {r.word.decode(): r.hash for r in language_model.count_words(docs, "text").collect()}
+
+    def marked(*names):
+        return language_model.run_bits(spark.createDataFrame([(words[n],) for n in names], "run long"), "run")
+
+    runs = language_model.count_runs(docs, "text", 2, 4, marked("a", "b"), marked("c")).collect()
+    assert [(r.context, r.suffix, r.times) for r in runs] == [(words["b"], words["c"], 2)]
+
+
 def plain_gains(train, asked, alone):
     """log10 gain of each text over single-word chances, by a tree built from plain dictionaries."""
     least, worth, prior, off = language_model.LEAST, language_model.WORTH, language_model.PRIOR, language_model.DISCOUNT
